@@ -31,9 +31,7 @@ def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     Every other column is kept as delivered, including ``source_file`` and
     ``line_number``, the provenance of each line.
     """
-    return read_table(spark, data_dir, READINGS).withColumnRenamed(
-        "power_output", "power_output_mw"
-    )
+    return readings_table(spark, data_dir).withColumnRenamed("power_output", "power_output_mw")
 
 
 def readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
