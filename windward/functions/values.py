@@ -45,16 +45,17 @@ def guarded_zscore(
     stddev: str | Column,
     floor: float = 0.0,
     inclusive_floor: bool = False,
-    otherwise: Column | None = F.lit(0.0),
+    otherwise: float | None = 0.0,
 ) -> Column:
     """``(value - mean) / stddev`` when the spread passes the guard.
 
     The default guard is ``stddev > 0``; NaN passes it (NaN orders above
-    every number), NULL and zero do not and give ``otherwise``. With
-    ``inclusive_floor`` the guard is ``stddev >= floor``.
+    every number), NULL and zero do not and give ``otherwise`` (NULL when
+    ``otherwise`` is None). With ``inclusive_floor`` the guard is
+    ``stddev >= floor``.
     """
     sd = _col(stddev)
     ok = sd >= F.lit(floor) if inclusive_floor else sd > F.lit(floor)
     z = (_col(value) - _col(mean)) / sd
     expr = F.when(ok, z)
-    return expr.otherwise(otherwise) if otherwise is not None else expr
+    return expr.otherwise(F.lit(float(otherwise))) if otherwise is not None else expr
