@@ -166,15 +166,38 @@ def lower_medians(
     return df.groupBy(KEY).agg(*aggs)
 
 
-def fill_wind(df: DataFrame, exact: bool = False, drop_unfillable: bool = True) -> DataFrame:
+# Largest per-turbine median table that is broadcast once its row count has
+# been measured: about 100 MB of (id, two doubles) rows.
+MAX_BROADCAST_TURBINES = 2_000_000
+
+
+def broadcast_if_bounded(small: DataFrame, max_rows: int = MAX_BROADCAST_TURBINES) -> DataFrame:
+    """Hint a broadcast of ``small`` only when its measured row count is
+    within ``max_rows``; beyond that the planner's shuffle join (with
+    adaptive skew splitting) is kept.
+
+    ``small`` should be stored (staged) data, so counting it is a metadata
+    read rather than a recomputation.
+    """
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
+def fill_wind(
+    df: DataFrame,
+    exact: bool = False,
+    drop_unfillable: bool = True,
+    medians: DataFrame | None = None,
+) -> DataFrame:
     """Fill NULL wind with the turbine's lower median over its remaining rows.
 
     With ``drop_unfillable`` (the default) a turbine with no valid speed or
     no valid direction loses every row, which is exactly the set of rows
     still missing wind after the fill; the join is then an inner join on
-    turbines that have both medians.
+    turbines that have both medians. ``medians`` may be passed in when they
+    were computed (and sized) beforehand.
     """
-    medians = lower_medians(df, exact=exact)
+    if medians is None:
+        medians = lower_medians(df, exact=exact)
     if drop_unfillable:
         medians = medians.where(
             F.col(f"median_{SPEED}").isNotNull() & F.col(f"median_{DIRECTION}").isNotNull()

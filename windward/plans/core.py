@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from windward.functions.time import utc_date
 from windward.operators import peers, quality, rollup
-from windward.plans.workspace import session_zone
+from windward.plans.workspace import run_folder, session_zone
+from windward.sinks.partitions import stage
 from windward.sources.tables import raw_readings
 
 CLEANED_COLUMNS = (
@@ -29,12 +30,34 @@ CLEANED_COLUMNS = (
 )
 
 
+def staged_clean(
+    spark: SparkSession, raw: DataFrame, finite_only: bool = False, exact_median: bool = False
+) -> DataFrame:
+    """Clean ``raw`` readings with the expensive prefix computed once.
+
+    The deduplicated, range-checked readings are staged as Parquet in the
+    shared scratch folder; the per-turbine medians are computed from that
+    stage (a columnar read of three columns) and staged too, so their row
+    count is known before they are broadcast back. The stage also cuts the
+    lineage: a lost executor later recomputes from stored files, not from
+    the raw scan and its shuffle.
+    """
+    folder = run_folder(spark, "clean")
+    valued = stage(
+        quality.apply_value_rules(quality.standardise(raw), finite_only=finite_only),
+        folder,
+        "valued",
+    )
+    medians = stage(quality.lower_medians(valued, exact=exact_median), folder, "medians")
+    return quality.fill_wind(valued, medians=quality.broadcast_if_bounded(medians))
+
+
 def cleaned_frame(
     spark: SparkSession, data_dir: str, finite_only: bool = False, exact_median: bool = False
 ) -> DataFrame:
     """Cleaned readings with their provenance and ``event_date``."""
     raw = raw_readings(spark, data_dir).withColumn("ingested_at", F.current_timestamp())
-    cleaned = quality.clean_readings(raw, finite_only=finite_only, exact_median=exact_median)
+    cleaned = staged_clean(spark, raw, finite_only=finite_only, exact_median=exact_median)
     return cleaned.withColumn("event_date", F.to_date("event_ts")).select(*CLEANED_COLUMNS)
 
 
@@ -156,25 +179,38 @@ def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.apply_value_rules(quality.standardise(raw_readings(spark, data_dir)))
 
 
+def _filled(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
+    """Valued readings with wind filled, keeping rows a fill cannot complete.
+
+    The valued readings and the medians are staged once, as in the full
+    cleaning, so deduplication runs a single time.
+    """
+    folder = run_folder(spark, "fill")
+    valued = stage(_valued(spark, data_dir), folder, "valued")
+    medians = stage(quality.lower_medians(valued, exact=exact), folder, "medians")
+    return quality.fill_wind(
+        valued, drop_unfillable=False, medians=quality.broadcast_if_bounded(medians)
+    )
+
+
 def fill_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeds after the median fill (NULL when the turbine has none valid)."""
     with session_zone(spark, "UTC"):
-        filled = quality.fill_wind(_valued(spark, data_dir), drop_unfillable=False)
-        return filled.select("turbine_id", "event_ts", "wind_speed")
+        return _filled(spark, data_dir).select("turbine_id", "event_ts", "wind_speed")
 
 
 def fill_wind_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directions after the linear median fill."""
     with session_zone(spark, "UTC"):
-        filled = quality.fill_wind(_valued(spark, data_dir), drop_unfillable=False)
-        return filled.select("turbine_id", "event_ts", "wind_direction")
+        return _filled(spark, data_dir).select("turbine_id", "event_ts", "wind_direction")
 
 
 def exact_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both wind columns filled with the exact lower median."""
     with session_zone(spark, "UTC"):
-        filled = quality.fill_wind(_valued(spark, data_dir), exact=True, drop_unfillable=False)
-        return filled.select("turbine_id", "event_ts", "wind_speed", "wind_direction")
+        return _filled(spark, data_dir, exact=True).select(
+            "turbine_id", "event_ts", "wind_speed", "wind_direction"
+        )
 
 
 def turbine_median_wind(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -403,22 +403,42 @@ def learned_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 RESIDUAL_RATIO_LIMIT = 0.7
 RESIDUAL_MIN_READINGS = 6
 RESIDUAL_MIN_EXPECTED_MW = 0.1
+# Readings above this multiple of the rated power are physically impossible
+# (logger faults) and are left out of curves and daily levels.
+PLAUSIBLE_RATED_MULTIPLE = 2.0
+
+
+def _plausible_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned readings of turbines with a known model, with power between 0
+    and twice the model's rated power, tagged with model and rated power."""
+    catalogue = tables.models(spark, data_dir).select("model_code", "rated_power_mw")
+    per_turbine = F.broadcast(_turbine_models(spark, data_dir).join(catalogue, "model_code"))
+    rows = cleaned_frame(spark, data_dir).join(per_turbine, "turbine_id")
+    p = F.col("power_output_mw")
+    return rows.where(
+        (p >= 0) & (p <= F.lit(PLAUSIBLE_RATED_MULTIPLE) * F.col("rated_power_mw"))
+    )
 
 
 def power_residual_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbine-days whose output falls well short of the model's learned curve.
 
-    The curve is the model's mean power per 0.5 m/s bin over the cleaned
-    readings of the whole fleet; a day's expected power is the curve value
-    of each of its readings, averaged.
+    The curve is the model's mean power per 0.5 m/s bin over the plausible
+    cleaned readings of the whole fleet; a day's expected power is the
+    curve value of each of its readings, averaged. Days delivering less
+    than 70% of that, with at least 6 readings and an expectation of at
+    least 0.1 MW, are flagged.
     """
     with session_zone(spark, "UTC"):
-        cleaned = cleaned_frame(spark, data_dir).where(finite_non_negative("power_output_mw"))
-        partials = curves.binned_partials(cleaned, [utc_date("event_ts").alias("day")])
-        models = _turbine_models(spark, data_dir)
-        with_model = partials.join(models, "turbine_id")
-        curve = F.broadcast(curves.model_curve(with_model).select("model_code", "bin", F.col("avg_power_mw").alias("_c")))
-        scored = with_model.join(curve, ["model_code", "bin"])
+        rows = _plausible_cleaned(spark, data_dir)
+        partials = curves.binned_partials(
+            rows, [utc_date("event_ts").alias("day"), "model_code"]
+        )
+        curve = curves.model_curve(partials).select(
+            "model_code", "bin", F.col("avg_power_mw").alias("_c")
+        )
+        # models x speed bins: bounded by the catalogue and the 75 m/s cap
+        scored = partials.join(F.broadcast(curve), ["model_code", "bin"])
         daily = scored.groupBy("turbine_id", "day", "model_code").agg(
             F.sum("n").alias("readings"),
             (F.sum("s") / F.sum("n")).alias("avg_power_mw"),
@@ -449,17 +469,18 @@ def degradation_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbines whose output relative to the fleet dropped lastingly, and
     the day the lower level began.
 
-    The daily ratio is the turbine's mean power over the fleet's mean of
-    turbine means that day; a change point splits each turbine's ratio
-    series where the drop is clearest.
+    Each turbine-day is its capacity factor (mean plausible power over the
+    model's rated power); the day's fleet level is the median capacity
+    factor over turbines, which one faulty logger cannot move. The daily
+    ratio to that level is split per turbine where the drop is clearest.
     """
     with session_zone(spark, "UTC"):
-        cleaned = cleaned_frame(spark, data_dir).where(finite_non_negative("power_output_mw"))
-        daily = cleaned.groupBy("turbine_id", utc_date("event_ts").alias("day")).agg(
-            F.avg("power_output_mw").alias("avg_power_mw")
+        rows = _plausible_cleaned(spark, data_dir)
+        daily = rows.groupBy("turbine_id", utc_date("event_ts").alias("day")).agg(
+            (F.avg("power_output_mw") / F.first("rated_power_mw")).alias("cf")
         )
-        fleet = daily.groupBy("day").agg(F.avg("avg_power_mw").alias("_fleet"))
+        fleet = daily.groupBy("day").agg(F.percentile_approx("cf", 0.5, 10000).alias("_fleet"))
         ratio = daily.join(fleet, "day").where(F.col("_fleet") > 0).select(
-            "turbine_id", "day", (F.col("avg_power_mw") / F.col("_fleet")).alias("ratio")
+            "turbine_id", "day", (F.col("cf") / F.col("_fleet")).alias("ratio")
         )
         return curves.change_points(ratio)
