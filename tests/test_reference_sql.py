@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import compare, duck
-from windward.plans import core, core_sql
+from windward.plans import core, core_sql, fleet
 
 CASES = [
     ("parse_event_time", core.parse_event_time, core_sql.PARSED_EVENT_TIMES_SQL, None),
@@ -14,6 +14,28 @@ CASES = [
     ("standardised_readings", core.standardised_readings, core_sql.DEDUPLICATED_READINGS_SQL, None),
     ("turbine_anomalies", core.turbine_anomalies, core_sql.SCORED_TURBINE_PERIODS_SQL, None),
     ("flagged_turbine_periods", core.flagged_turbine_periods, core_sql.FLAGGED_TURBINE_PERIODS_SQL, None),
+    ("turbine_summary", core.turbine_summary, core_sql.TURBINE_SUMMARY_SQL, None),
+    ("turbine_summary_5h", core.turbine_summary_5h, core_sql.TURBINE_SUMMARY_5H_SQL, None),
+    ("turbine_summary_weekly", core.turbine_summary_weekly, core_sql.TURBINE_SUMMARY_WEEKLY_SQL, None),
+    ("period_assign", core.period_assign, core_sql.PERIOD_ASSIGNMENT_SQL, None),
+    ("event_date_counts", core.event_date_counts, core_sql.EVENT_DATE_SIZES_SQL, None),
+    ("fleet_baseline", core.fleet_baseline, core_sql.FLEET_BASELINE_SQL, None),
+    ("fleet_zscore", core.fleet_zscore, core_sql.FLEET_ZSCORES_SQL, None),
+    ("anomaly_report", core.anomaly_report, core_sql.ANOMALY_REPORT_SQL, None),
+    ("turbine_anomaly_days", core.turbine_anomaly_days, core_sql.TURBINE_ANOMALY_DAYS_SQL, None),
+    ("anomaly_threshold_sweep", core.anomaly_threshold_sweep, core_sql.THRESHOLD_SWEEP_SQL, None),
+    ("fleet_period_stats", core.fleet_period_stats, core_sql.FLEET_PERIOD_STATS_SQL, None),
+    ("weakest_turbines", core.weakest_turbines, core_sql.WEAKEST_TURBINES_SQL, None),
+    ("turbine_median_wind", core.turbine_median_wind, core_sql.TURBINE_MEDIAN_WIND_SQL, None),
+    ("drop_unfillable", core.drop_unfillable, core_sql.UNFILLABLE_TURBINES_SQL, None),
+    ("valid_keys", core.valid_keys, core_sql.VALID_KEYS_SQL, None),
+    ("bound_wind_speed", core.bound_wind_speed, core_sql.BOUNDED_WIND_SPEED_SQL, None),
+    ("bound_wind_direction", core.bound_wind_direction, core_sql.BOUNDED_WIND_DIRECTION_SQL, None),
+    ("valid_power", core.valid_power, core_sql.VALID_POWER_SQL, None),
+    ("finite_power_filter", core.finite_power_filter, core_sql.FINITE_POWER_SQL, None),
+    ("registry_current", fleet.registry_current, core_sql.CURRENT_REGISTRY_SQL, None),
+    ("file_manifest_check", fleet.file_manifest_check, core_sql.FILE_MANIFEST_SQL, None),
+    ("redelivered_files", fleet.redelivered_files, core_sql.REDELIVERED_FILES_SQL, None),
 ]
 
 

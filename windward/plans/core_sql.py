@@ -41,7 +41,7 @@ parsed AS (
     FROM parts
 )"""
 
-_CLEAN = f"""
+_CLEAN_TEMPLATE = f"""
 WITH {_PARSE.strip()},
 keyed AS (
     SELECT trim(turbine_id, ' ') AS turbine_id, event_ts, wind_speed, wind_direction,
@@ -84,7 +84,7 @@ cleaned AS (
 ),
 summary AS (
     SELECT turbine_id,
-        time_bucket(INTERVAL 24 HOUR, event_ts, TIMESTAMP '1970-01-01') AS period_start,
+        time_bucket(INTERVAL {{hours}} HOUR, event_ts, TIMESTAMP '1970-01-01') AS period_start,
         min(power_output_mw) AS min_power_mw, max(power_output_mw) AS max_power_mw,
         avg(power_output_mw) AS avg_power_mw,
         CASE WHEN count(*) > 1 THEN
@@ -100,7 +100,7 @@ fleet AS (
     FROM summary GROUP BY period_start
 ),
 scored AS (
-    SELECT s.*, s.period_start + INTERVAL 24 HOUR AS period_end,
+    SELECT s.*, s.period_start + INTERVAL {{hours}} HOUR AS period_end,
         CAST(s.period_start AS DATE) AS period_date,
         f.fleet_avg_power_mw, f.fleet_stddev_mw,
         CASE WHEN f.fleet_stddev_mw > 0
@@ -109,6 +109,13 @@ scored AS (
     FROM summary s JOIN fleet f USING (period_start)
 )"""
 
+
+def _clean(hours: int = 24) -> str:
+    return _CLEAN_TEMPLATE.replace("{hours}", str(hours))
+
+
+_CLEAN = _clean(24)
+
 CLEANED_READINGS_SQL = (
     _CLEAN
     + """
@@ -142,3 +149,187 @@ FROM scored WHERE abs(z_score) > 2.0"""
 PARSED_EVENT_TIMES_SQL = f"""
 WITH {_PARSE.strip()}
 SELECT "timestamp", event_ts, source_file, line_number FROM parsed"""
+
+
+def _summary_sql(hours: int) -> str:
+    return (
+        _clean(hours)
+        + f"""
+SELECT turbine_id, period_start, period_start + INTERVAL {hours} HOUR AS period_end,
+    min_power_mw, max_power_mw, avg_power_mw, power_stddev_mw, reading_count,
+    CAST(period_start AS DATE) AS period_date
+FROM summary"""
+    )
+
+
+TURBINE_SUMMARY_SQL = _summary_sql(24)
+TURBINE_SUMMARY_5H_SQL = _summary_sql(5)
+TURBINE_SUMMARY_WEEKLY_SQL = _summary_sql(168)
+
+PERIOD_ASSIGNMENT_SQL = (
+    _CLEAN
+    + """
+SELECT turbine_id, event_ts,
+    time_bucket(INTERVAL 24 HOUR, event_ts, TIMESTAMP '1970-01-01') AS period_start,
+    time_bucket(INTERVAL 24 HOUR, event_ts, TIMESTAMP '1970-01-01') + INTERVAL 24 HOUR AS period_end
+FROM cleaned"""
+)
+
+EVENT_DATE_SIZES_SQL = (
+    _CLEAN
+    + """
+SELECT event_date, count(*) AS readings, count(DISTINCT turbine_id) AS turbines,
+    min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM cleaned GROUP BY event_date"""
+)
+
+FLEET_BASELINE_SQL = (
+    _CLEAN
+    + """
+SELECT turbine_id, period_start, avg_power_mw, fleet_avg_power_mw, fleet_stddev_mw FROM scored"""
+)
+
+FLEET_ZSCORES_SQL = _CLEAN + "\nSELECT turbine_id, period_start, z_score FROM scored"
+
+ANOMALY_REPORT_SQL = (
+    _CLEAN
+    + """
+SELECT turbine_id, period_start, period_end, avg_power_mw, fleet_avg_power_mw,
+    fleet_stddev_mw, z_score
+FROM scored WHERE abs(z_score) > 2.0
+ORDER BY period_start, turbine_id LIMIT 20"""
+)
+
+TURBINE_ANOMALY_DAYS_SQL = (
+    _CLEAN
+    + """
+SELECT turbine_id,
+    count(*) FILTER (WHERE abs(z_score) > 2.0) AS flagged_periods,
+    count(*) AS scored_periods,
+    min(period_start) FILTER (WHERE abs(z_score) > 2.0) AS first_flagged,
+    max(period_start) FILTER (WHERE abs(z_score) > 2.0) AS last_flagged,
+    count(*) FILTER (WHERE abs(z_score) > 2.0 AND z_score < 0) AS low_flags
+FROM scored GROUP BY turbine_id
+HAVING count(*) FILTER (WHERE abs(z_score) > 2.0) > 0"""
+)
+
+THRESHOLD_SWEEP_SQL = (
+    _CLEAN
+    + """
+SELECT t.threshold,
+    count(s.turbine_id) AS flagged,
+    count(DISTINCT s.turbine_id) AS turbines
+FROM (VALUES (1.0), (1.5), (2.0), (2.5), (3.0)) AS t(threshold)
+LEFT JOIN scored s ON abs(s.z_score) > t.threshold
+GROUP BY t.threshold"""
+)
+
+FLEET_PERIOD_STATS_SQL = (
+    _CLEAN
+    + """
+SELECT period_start, count(*) AS turbines, sum(reading_count) AS readings,
+    any_value(fleet_avg_power_mw) AS fleet_avg_power_mw,
+    any_value(fleet_stddev_mw) AS fleet_stddev_mw,
+    count(*) FILTER (WHERE abs(z_score) > 2.0) AS flagged
+FROM scored GROUP BY period_start"""
+)
+
+WEAKEST_TURBINES_SQL = (
+    _CLEAN
+    + """
+SELECT CAST(row_number() OVER (ORDER BY mean_z, turbine_id) AS INTEGER) AS rank,
+    turbine_id, mean_z, periods
+FROM (SELECT turbine_id, avg(z_score) AS mean_z, count(*) AS periods
+      FROM scored GROUP BY turbine_id)
+ORDER BY mean_z, turbine_id LIMIT 10"""
+)
+
+TURBINE_MEDIAN_WIND_SQL = (
+    _CLEAN
+    + """
+SELECT turbine_id,
+    quantile_disc(wind_speed, 0.5) AS median_wind_speed,
+    quantile_disc(wind_direction, 0.5) AS median_wind_direction,
+    count(wind_speed) AS valid_speeds, count(wind_direction) AS valid_directions
+FROM valued GROUP BY turbine_id"""
+)
+
+UNFILLABLE_TURBINES_SQL = (
+    _CLEAN
+    + """
+SELECT turbine_id, count(*) AS dropped_rows,
+    CASE WHEN count(wind_speed) = 0 AND count(wind_direction) = 0 THEN 'both'
+         WHEN count(wind_speed) = 0 THEN 'speed' ELSE 'direction' END AS reason
+FROM valued GROUP BY turbine_id
+HAVING count(wind_speed) = 0 OR count(wind_direction) = 0"""
+)
+
+VALID_KEYS_SQL = (
+    f"WITH {_PARSE.strip()}"
+    + """
+SELECT trim(turbine_id, ' ') AS turbine_id, event_ts, wind_speed, wind_direction,
+    power_output AS power_output_mw, source_file, line_number
+FROM parsed WHERE event_ts IS NOT NULL AND length(trim(turbine_id, ' ')) > 0"""
+)
+
+BOUNDED_WIND_SPEED_SQL = """
+SELECT source_file, line_number, wind_speed AS raw_wind_speed,
+    CASE WHEN wind_speed >= 0 AND wind_speed <= 75 THEN wind_speed END AS wind_speed
+FROM turbine_readings"""
+
+BOUNDED_WIND_DIRECTION_SQL = """
+SELECT source_file, line_number, wind_direction AS raw_wind_direction,
+    CASE WHEN wind_direction >= 0 AND wind_direction < 360 THEN wind_direction END
+        AS wind_direction
+FROM turbine_readings"""
+
+VALID_POWER_SQL = """
+SELECT source_file, line_number, power_output AS power_output_mw
+FROM turbine_readings WHERE power_output >= 0"""
+
+FINITE_POWER_SQL = """
+SELECT source_file, line_number, power_output AS power_output_mw
+FROM turbine_readings WHERE power_output >= 0 AND isfinite(power_output)"""
+
+CURRENT_REGISTRY_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM turbine_registry),
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY turbine_id) AS versions,
+        row_number() OVER (PARTITION BY turbine_id ORDER BY valid_from DESC NULLS LAST,
+            CASE status WHEN 'decommissioned' THEN 0 WHEN 'curtailed' THEN 1
+                        WHEN 'active' THEN 2 ELSE 3 END,
+            site_code ASC NULLS LAST) AS rn
+    FROM rows
+)
+SELECT turbine_id, site_code, model_code, rated_power_mw, commissioned_on, valid_from,
+    status, versions
+FROM ranked WHERE rn = 1"""
+
+FILE_MANIFEST_SQL = """
+WITH per_file AS (
+    SELECT source_file, count(*) AS deliveries, arg_max(line_count, landed_at) AS claimed_lines
+    FROM file_deliveries GROUP BY source_file
+),
+received AS (
+    SELECT source_file, count(DISTINCT line_number) AS received_lines
+    FROM turbine_readings GROUP BY source_file
+)
+SELECT p.source_file, p.deliveries, p.claimed_lines,
+    coalesce(r.received_lines, 0) AS received_lines,
+    CASE WHEN coalesce(r.received_lines, 0) = 0 THEN 'missing'
+         WHEN p.claimed_lines IS NULL THEN 'unknown'
+         WHEN p.claimed_lines = r.received_lines THEN 'ok' ELSE 'mismatch' END AS status
+FROM per_file p LEFT JOIN received r USING (source_file)"""
+
+REDELIVERED_FILES_SQL = """
+WITH d AS (
+    SELECT source_file, count(*) AS deliveries, min(landed_at) AS first_landed_at,
+        max(landed_at) AS last_landed_at
+    FROM file_deliveries GROUP BY source_file HAVING count(*) > 1
+),
+r AS (
+    SELECT source_file, count(*) - count(DISTINCT line_number) AS repeated_lines
+    FROM turbine_readings GROUP BY source_file
+)
+SELECT d.*, coalesce(r.repeated_lines, 0) AS repeated_lines
+FROM d LEFT JOIN r USING (source_file)"""
