@@ -36,6 +36,22 @@ CASES = [
     ("registry_current", fleet.registry_current, core_sql.CURRENT_REGISTRY_SQL, None),
     ("file_manifest_check", fleet.file_manifest_check, core_sql.FILE_MANIFEST_SQL, None),
     ("redelivered_files", fleet.redelivered_files, core_sql.REDELIVERED_FILES_SQL, None),
+    ("data_quality_report", fleet.data_quality_report, core_sql.DATA_QUALITY_REPORT_SQL, None),
+    ("rejected_readings_quarantine", fleet.rejected_readings_quarantine, core_sql.QUARANTINED_LINES_SQL, None),
+    ("duplicate_key_report", fleet.duplicate_key_report, core_sql.DUPLICATE_KEYS_SQL, None),
+    ("late_readings_report", fleet.late_readings_report, core_sql.LATE_READINGS_SQL, None),
+    ("unregistered_turbines", fleet.unregistered_turbines, core_sql.UNREGISTERED_IDS_SQL, None),
+    ("site_baseline_anomalies", fleet.site_baseline_anomalies, core_sql.SITE_BASELINE_SQL, None),
+    ("model_baseline_anomalies", fleet.model_baseline_anomalies, core_sql.MODEL_BASELINE_SQL, None),
+    ("capacity_factor", fleet.capacity_factor, core_sql.CAPACITY_FACTORS_SQL, None),
+    ("silent_turbines", fleet.silent_turbines, core_sql.SILENT_TURBINES_SQL, None),
+    ("missing_readings_report", core.missing_readings_report, core_sql.MISSING_HOURS_SQL, None),
+    ("consecutive_anomaly_runs", core.consecutive_anomaly_runs, core_sql.ANOMALY_RUNS_SQL, None),
+    ("zscore_stddev_floor", core.zscore_stddev_floor, core_sql.STDDEV_FLOOR_SQL, None),
+    ("finite_power_anomalies", core.finite_power_anomalies, core_sql.FINITE_POWER_ANOMALIES_SQL, None),
+    ("leave_one_out_zscore", core.leave_one_out_zscore, core_sql.LEAVE_ONE_OUT_SQL, None),
+    ("sliding_24h_summary", core.sliding_24h_summary, core_sql.SLIDING_DAY_SQL, None),
+    ("power_curve_bins", fleet.power_curve_bins, core_sql.POWER_CURVE_BINS_SQL, None),
 ]
 
 

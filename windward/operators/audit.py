@@ -37,6 +37,9 @@ def annotate_rejections(raw: DataFrame, turbine_level: bool = True) -> DataFrame
         F.col(quality.DIRECTION).asc_nulls_last(),
         F.col(quality.SOURCE).asc_nulls_last(),
         F.col("line_number").asc_nulls_last(),
+        # exact repeats of a line can differ only in how the time was written
+        F.col("timestamp").asc_nulls_last(),
+        F.col("turbine_id").asc_nulls_last(),
     ]
     w = Window.partitionBy(
         F.when(keyed, F.col("clean_id")),

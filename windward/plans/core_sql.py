@@ -333,3 +333,321 @@ r AS (
 )
 SELECT d.*, coalesce(r.repeated_lines, 0) AS repeated_lines
 FROM d LEFT JOIN r USING (source_file)"""
+
+# --------------------------------------------------- quality and master data
+
+_REASONS = f"""
+WITH {_PARSE.strip()},
+keyed AS (
+    SELECT *, trim(turbine_id, ' ') AS clean_id,
+        event_ts IS NOT NULL AS has_time,
+        coalesce(length(trim(turbine_id, ' ')) > 0, false) AS has_id
+    FROM parsed
+),
+ranked AS (
+    SELECT *, CASE WHEN has_time AND has_id THEN row_number() OVER (
+        PARTITION BY has_time AND has_id, clean_id, event_ts
+        ORDER BY CASE WHEN power_output >= 0 THEN 0 ELSE 1 END,
+                 power_output ASC NULLS LAST, wind_speed ASC NULLS LAST,
+                 wind_direction ASC NULLS LAST, source_file ASC NULLS LAST,
+                 line_number ASC NULLS LAST, "timestamp" ASC NULLS LAST,
+                 turbine_id ASC NULLS LAST) END AS copy
+    FROM keyed
+),
+reasons AS (
+    SELECT *,
+        CASE WHEN NOT has_time THEN 'bad_time'
+             WHEN NOT has_id THEN 'bad_id'
+             WHEN copy > 1 THEN 'duplicate'
+             WHEN NOT coalesce(power_output >= 0, false) THEN 'bad_power' END AS reason
+    FROM ranked
+),
+flagged AS (
+    SELECT *,
+        reason IS NULL AND NOT coalesce(wind_speed >= 0 AND wind_speed <= 75, false)
+            AS speed_nulled,
+        reason IS NULL AND NOT coalesce(wind_direction >= 0 AND wind_direction < 360, false)
+            AS direction_nulled
+    FROM reasons
+)"""
+
+DATA_QUALITY_REPORT_SQL = (
+    _REASONS
+    + """
+SELECT source_file, count(*) AS lines,
+    count(*) FILTER (WHERE reason = 'bad_time') AS bad_time,
+    count(*) FILTER (WHERE reason = 'bad_id') AS bad_id,
+    count(*) FILTER (WHERE reason = 'duplicate') AS duplicate,
+    count(*) FILTER (WHERE reason = 'bad_power') AS bad_power,
+    count(*) FILTER (WHERE speed_nulled) AS speed_nulled,
+    count(*) FILTER (WHERE direction_nulled) AS direction_nulled,
+    count(*) FILTER (WHERE reason IS NULL) AS kept
+FROM flagged GROUP BY source_file"""
+)
+
+QUARANTINED_LINES_SQL = (
+    _REASONS
+    + """,
+no_wind AS (
+    SELECT clean_id FROM flagged WHERE reason IS NULL GROUP BY clean_id
+    HAVING count(*) FILTER (WHERE NOT speed_nulled) = 0
+        OR count(*) FILTER (WHERE NOT direction_nulled) = 0
+)
+SELECT "timestamp", turbine_id, wind_speed, wind_direction, power_output, source_file,
+    line_number,
+    coalesce(reason, CASE WHEN clean_id IN (SELECT clean_id FROM no_wind) THEN 'no_wind' END)
+        AS reason
+FROM flagged
+WHERE reason IS NOT NULL OR clean_id IN (SELECT clean_id FROM no_wind)"""
+)
+
+_VALUE_TEXT = (
+    "coalesce(CAST(wind_speed AS VARCHAR), '-') || '|' || "
+    "coalesce(CAST(wind_direction AS VARCHAR), '-') || '|' || "
+    "coalesce(CAST(power_output AS VARCHAR), '-')"
+)
+
+DUPLICATE_KEYS_SQL = f"""
+WITH {_PARSE.strip()}
+SELECT trim(turbine_id, ' ') AS turbine_id, event_ts, count(*) AS copies,
+    count(DISTINCT source_file) AS files,
+    count(DISTINCT {_VALUE_TEXT}) > 1 AS conflicting
+FROM parsed
+WHERE event_ts IS NOT NULL AND length(trim(turbine_id, ' ')) > 0
+GROUP BY ALL HAVING count(*) > 1"""
+
+LATE_READINGS_SQL = f"""
+WITH {_PARSE.strip()},
+late AS (
+    SELECT source_file, CAST(event_ts AS DATE) AS event_date,
+        TRY_CAST(regexp_extract(source_file, '/(\\d{{4}}-\\d{{2}}-\\d{{2}})/[^/]*$', 1) AS DATE)
+            AS file_date,
+        trim(turbine_id, ' ') AS tid
+    FROM parsed WHERE event_ts IS NOT NULL
+),
+landed AS (SELECT source_file, max(landed_at) AS landed FROM file_deliveries GROUP BY ALL)
+SELECT event_date, CAST(file_date - event_date AS INTEGER) AS days_late, count(*) AS readings,
+    count(DISTINCT CASE WHEN length(tid) > 0 THEN tid END) AS turbines,
+    max(landed) AS max_landed_at
+FROM late LEFT JOIN landed USING (source_file)
+WHERE file_date > event_date
+GROUP BY ALL"""
+
+UNREGISTERED_IDS_SQL = f"""
+WITH {_PARSE.strip()},
+ids AS (
+    SELECT trim(turbine_id, ' ') AS turbine_id, count(*) AS readings FROM parsed
+    WHERE event_ts IS NOT NULL AND length(trim(turbine_id, ' ')) > 0 GROUP BY ALL
+),
+reg AS (SELECT DISTINCT turbine_id FROM turbine_registry),
+near AS (
+    SELECT upper(regexp_replace(turbine_id, '[\\t \\x{{00A0}}]', '', 'g')) AS norm,
+        min(turbine_id) AS near_match
+    FROM reg GROUP BY ALL
+)
+SELECT i.turbine_id, i.readings, n.near_match
+FROM ids i LEFT JOIN near n
+  ON upper(regexp_replace(i.turbine_id, '[\\t \\x{{00A0}}]', '', 'g')) = n.norm
+WHERE i.turbine_id NOT IN (SELECT turbine_id FROM reg)"""
+
+_LATEST_REGISTRY = """
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY turbine_id ORDER BY valid_from DESC,
+            CASE status WHEN 'decommissioned' THEN 0 WHEN 'curtailed' THEN 1
+                        WHEN 'active' THEN 2 ELSE 3 END, site_code) AS rn
+        FROM (SELECT DISTINCT * FROM turbine_registry))
+    WHERE rn = 1
+)"""
+
+SITE_BASELINE_SQL = (
+    _CLEAN
+    + f""",
+{_LATEST_REGISTRY.strip()},
+tagged AS (
+    SELECT s.turbine_id, s.period_start, s.avg_power_mw,
+        coalesce(l.site_code, 'unknown') AS site_code
+    FROM summary s LEFT JOIN latest l USING (turbine_id)
+),
+scored_site AS (
+    SELECT *,
+        avg(avg_power_mw) OVER (PARTITION BY period_start, site_code) AS m,
+        stddev_samp(avg_power_mw) OVER (PARTITION BY period_start, site_code) AS sd
+    FROM tagged
+)
+SELECT turbine_id, period_start, site_code,
+    CASE WHEN sd > 0 THEN (avg_power_mw - m) / sd ELSE 0.0 END AS z_score,
+    abs(CASE WHEN sd > 0 THEN (avg_power_mw - m) / sd ELSE 0.0 END) > 2.0 AS is_anomaly
+FROM scored_site"""
+)
+
+MODEL_BASELINE_SQL = (
+    _CLEAN
+    + """,
+versions AS (SELECT DISTINCT * FROM turbine_registry),
+version_at AS (
+    SELECT s.turbine_id, s.period_start, s.avg_power_mw, v.model_code,
+        row_number() OVER (PARTITION BY s.turbine_id, s.period_start
+                           ORDER BY v.valid_from DESC NULLS LAST) AS rn
+    FROM summary s LEFT JOIN versions v
+      ON v.turbine_id = s.turbine_id AND v.valid_from <= s.period_start
+),
+tagged AS (
+    SELECT turbine_id, period_start, avg_power_mw, coalesce(model_code, 'unknown') AS model_code
+    FROM version_at WHERE rn = 1
+),
+scored_model AS (
+    SELECT *,
+        avg(avg_power_mw) OVER (PARTITION BY period_start, model_code) AS m,
+        stddev_samp(avg_power_mw) OVER (PARTITION BY period_start, model_code) AS sd
+    FROM tagged
+)
+SELECT turbine_id, period_start, model_code,
+    CASE WHEN sd > 0 THEN (avg_power_mw - m) / sd ELSE 0.0 END AS z_score,
+    abs(CASE WHEN sd > 0 THEN (avg_power_mw - m) / sd ELSE 0.0 END) > 2.0 AS is_anomaly
+FROM scored_model"""
+)
+
+CAPACITY_FACTORS_SQL = (
+    _CLEAN
+    + """,
+daily AS (
+    SELECT turbine_id, CAST(event_ts AS DATE) AS day, avg(power_output_mw) AS avg_power_mw
+    FROM cleaned GROUP BY ALL
+),
+versions AS (SELECT DISTINCT * FROM turbine_registry),
+version_at AS (
+    SELECT d.*, v.rated_power_mw AS reg_rated, v.model_code,
+        row_number() OVER (PARTITION BY d.turbine_id, d.day
+                           ORDER BY v.valid_from DESC NULLS LAST) AS rn
+    FROM daily d LEFT JOIN versions v
+      ON v.turbine_id = d.turbine_id AND v.valid_from <= CAST(d.day AS TIMESTAMP)
+),
+rated AS (
+    SELECT a.turbine_id, a.day, a.avg_power_mw,
+        coalesce(a.reg_rated, m.rated_power_mw) AS rated_power_mw
+    FROM version_at a LEFT JOIN turbine_models m USING (model_code)
+    WHERE a.rn = 1
+)
+SELECT turbine_id, day, avg_power_mw, rated_power_mw, avg_power_mw / rated_power_mw AS capacity_factor
+FROM rated WHERE rated_power_mw > 0"""
+)
+
+SILENT_TURBINES_SQL = (
+    _CLEAN
+    + f""",
+{_LATEST_REGISTRY.strip()},
+periods AS (SELECT DISTINCT period_start FROM summary)
+SELECT l.turbine_id, p.period_start
+FROM latest l, periods p
+WHERE l.status = 'active'
+  AND NOT EXISTS (SELECT 1 FROM summary s
+                  WHERE s.turbine_id = l.turbine_id AND s.period_start = p.period_start)"""
+)
+
+MISSING_HOURS_SQL = (
+    _CLEAN
+    + """,
+daily AS (
+    SELECT turbine_id, CAST(event_ts AS DATE) AS day, count(*) AS readings,
+        count(DISTINCT date_trunc('hour', event_ts)) AS hours_present
+    FROM cleaned GROUP BY ALL
+),
+span AS (SELECT turbine_id, min(day) AS d0, max(day) AS d1 FROM daily GROUP BY ALL),
+calendar AS (
+    SELECT turbine_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM span
+)
+SELECT c.turbine_id, c.day, coalesce(d.readings, 0) AS readings,
+    coalesce(d.hours_present, 0) AS hours_present, 24 - coalesce(d.hours_present, 0) AS hours_missing
+FROM calendar c LEFT JOIN daily d USING (turbine_id, day)"""
+)
+
+ANOMALY_RUNS_SQL = (
+    _CLEAN
+    + """,
+flags AS (
+    SELECT turbine_id, period_start, z_score,
+        epoch(period_start) // 86400 - row_number() OVER (
+            PARTITION BY turbine_id ORDER BY period_start) AS grp
+    FROM scored WHERE abs(z_score) > 2.0
+)
+SELECT turbine_id, min(period_start) AS run_start,
+    max(period_start) + INTERVAL 24 HOUR AS run_end, count(*) AS periods, avg(z_score) AS mean_z
+FROM flags GROUP BY turbine_id, grp"""
+)
+
+STDDEV_FLOOR_SQL = (
+    _CLEAN
+    + """
+SELECT turbine_id, period_start,
+    CASE WHEN fleet_stddev_mw >= 0.01 THEN (avg_power_mw - fleet_avg_power_mw) / fleet_stddev_mw
+         ELSE 0.0 END AS z_score,
+    abs(CASE WHEN fleet_stddev_mw >= 0.01 THEN (avg_power_mw - fleet_avg_power_mw) / fleet_stddev_mw
+         ELSE 0.0 END) > 2.0 AS is_anomaly
+FROM scored"""
+)
+
+FINITE_POWER_ANOMALIES_SQL = (
+    _CLEAN.replace(
+        "WHERE power_output_mw >= 0\n", "WHERE power_output_mw >= 0 AND isfinite(power_output_mw)\n"
+    )
+    + """
+SELECT turbine_id, period_start, avg_power_mw, fleet_avg_power_mw, fleet_stddev_mw, z_score,
+    abs(z_score) > 2.0 AS is_anomaly
+FROM scored"""
+)
+
+LEAVE_ONE_OUT_SQL = (
+    _CLEAN
+    + """,
+others AS (
+    SELECT turbine_id, period_start, avg_power_mw,
+        avg(avg_power_mw) OVER w AS m, stddev_samp(avg_power_mw) OVER w AS sd,
+        count(*) OVER w AS n
+    FROM summary
+    WINDOW w AS (PARTITION BY period_start ROWS BETWEEN UNBOUNDED PRECEDING
+                 AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+)
+SELECT turbine_id, period_start, avg_power_mw,
+    CASE WHEN n >= 2 AND sd > 0 THEN (avg_power_mw - m) / sd END AS z_score,
+    coalesce(abs(CASE WHEN n >= 2 AND sd > 0 THEN (avg_power_mw - m) / sd END) > 2.0, false)
+        AS is_anomaly
+FROM others"""
+)
+
+SLIDING_DAY_SQL = (
+    _CLEAN
+    + """,
+copies AS (
+    SELECT turbine_id, power_output_mw,
+        date_trunc('hour', event_ts) - k * INTERVAL 1 HOUR AS window_start
+    FROM cleaned, range(24) AS r(k)
+)
+SELECT turbine_id, window_start, window_start + INTERVAL 24 HOUR AS window_end,
+    min(power_output_mw) AS min_power_mw, max(power_output_mw) AS max_power_mw,
+    avg(power_output_mw) AS avg_power_mw,
+    CASE WHEN count(*) > 1 THEN
+        sqrt(greatest(sum(power_output_mw * power_output_mw)
+             - sum(power_output_mw) * sum(power_output_mw) / count(*), 0) / (count(*) - 1))
+    END AS power_stddev_mw,
+    count(*) AS reading_count
+FROM copies GROUP BY turbine_id, window_start"""
+)
+
+POWER_CURVE_BINS_SQL = (
+    _CLEAN
+    + f""",
+{_LATEST_REGISTRY.strip()},
+usable AS (
+    SELECT d.turbine_id, d.wind_speed, d.power_output_mw, l.model_code
+    FROM dedup d JOIN latest l USING (turbine_id)
+    WHERE l.model_code IS NOT NULL AND d.wind_speed >= 0 AND d.wind_speed <= 75
+      AND d.power_output_mw >= 0 AND isfinite(d.power_output_mw)
+)
+SELECT u.model_code, floor(u.wind_speed / 0.5) * 0.5 + 0.25 AS bin_center, count(*) AS readings,
+    avg(u.power_output_mw) AS avg_power_mw,
+    avg(u.power_output_mw) / any_value(m.rated_power_mw) AS normalised_power
+FROM usable u LEFT JOIN turbine_models m USING (model_code)
+GROUP BY u.model_code, floor(u.wind_speed / 0.5)"""
+)
