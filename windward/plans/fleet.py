@@ -261,23 +261,31 @@ def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbine instants received more than once, and whether copies disagree.
 
-    Copies are compared as a (speed, direction, power) tuple, so NULL
-    differs from a value and NaN equals NaN.
+    Copies disagree when some value column holds a NULL beside a value, or
+    two different values (NaN equals NaN). Both tests are per-column
+    counts, minima and maxima, hash aggregates that combine map-side, so
+    only the file count needs a distinct aggregate.
     """
     with session_zone(spark, "UTC"):
         keyed = quality.keep_valid_keys(quality.parse_keys(tables.raw_readings(spark, data_dir)))
-        values = F.struct(quality.SPEED, quality.DIRECTION, quality.POWER)
-        per = keyed.groupBy("turbine_id", "event_ts").agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("source_file").alias("files"),
-            F.count_distinct(values).alias("_variants"),
-        )
+        values = (quality.SPEED, quality.DIRECTION, quality.POWER)
+        aggs = [F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files")]
+        for c in values:
+            aggs += [
+                F.count(c).alias(f"_n_{c}"),
+                F.min(c).alias(f"_lo_{c}"),
+                F.max(c).alias(f"_hi_{c}"),
+            ]
+        per = keyed.groupBy("turbine_id", "event_ts").agg(*aggs)
+        differs = F.lit(False)
+        for c in values:
+            n = F.col(f"_n_{c}")
+            mixed_nulls = (n > 0) & (n < F.col("copies"))
+            differs = differs | mixed_nulls | F.coalesce(
+                F.col(f"_lo_{c}") != F.col(f"_hi_{c}"), F.lit(False)
+            )
         return per.where(F.col("copies") > 1).select(
-            "turbine_id",
-            "event_ts",
-            "copies",
-            "files",
-            (F.col("_variants") > 1).alias("conflicting"),
+            "turbine_id", "event_ts", "copies", "files", differs.alias("conflicting")
         )
 
 
