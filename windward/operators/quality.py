@@ -10,9 +10,9 @@ Scale notes. Deduplication shuffles on ``(turbine_id, event_ts)``, a key
 that stays spread out even when one turbine sends a third of all rows.
 The per-turbine medians are a partial-then-final aggregate (a mergeable
 sketch per map task), never a window over a whole turbine, and they are
-joined back as a table with one row per turbine: adaptive execution
-broadcasts it when its measured size is small and otherwise plans a
-sort-merge join whose hot partitions it splits.
+joined back as a table with one row per turbine: broadcast when its
+measured row count is within a fixed bound, otherwise a sort-merge join
+whose hot partitions adaptive execution splits.
 """
 
 from __future__ import annotations

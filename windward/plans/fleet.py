@@ -12,11 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windward.functions.time import MICROS_PER_DAY, parse_event_time, utc_date, utc_day_start
+from windward.functions.time import parse_event_time, utc_date, utc_day_start
 from windward.functions.values import finite_non_negative, trim_spaces
-from windward.operators import audit, curves, peers, quality, registry, rollup
+from windward.operators import audit, curves, peers, quality, registry
 from windward.plans.core import cleaned_frame, summary_frame
 from windward.plans.workspace import run_folder, session_zone
+from windward.sinks.partitions import stage
 from windward.sources import tables
 
 
@@ -96,6 +97,17 @@ def _turbine_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _staged_turbine_models(
+    spark: SparkSession, data_dir: str, catalogue: DataFrame
+) -> DataFrame:
+    """Turbine to model and rated power, stored and size-checked so that it
+    is broadcast to the reading-level join only when its row count is
+    bounded; otherwise the shuffle join (with skew splitting) runs."""
+    per_turbine = _turbine_models(spark, data_dir).join(catalogue, "model_code")
+    staged = stage(per_turbine, run_folder(spark, "turbine-models"), "models")
+    return quality.broadcast_if_bounded(staged)
+
+
 def power_curve_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean power per model in 0.5 m/s wind-speed bins, also as a share of
     the model's rated power."""
@@ -358,8 +370,7 @@ def _capped_curve_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     in [0, 75] and power between 0 and twice the rated power."""
     std = quality.standardise(tables.raw_readings(spark, data_dir))
     catalogue = tables.models(spark, data_dir).select("model_code", "rated_power_mw")
-    per_turbine = _turbine_models(spark, data_dir).join(catalogue, "model_code")
-    rows = std.join(per_turbine, "turbine_id")
+    rows = std.join(_staged_turbine_models(spark, data_dir, catalogue), "turbine_id")
     low, high = quality.SPEED_RANGE
     s, p = F.col(quality.SPEED), F.col(quality.POWER)
     return rows.where(
@@ -420,7 +431,7 @@ def _plausible_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned readings of turbines with a known model, with power between 0
     and twice the model's rated power, tagged with model and rated power."""
     catalogue = tables.models(spark, data_dir).select("model_code", "rated_power_mw")
-    per_turbine = F.broadcast(_turbine_models(spark, data_dir).join(catalogue, "model_code"))
+    per_turbine = _staged_turbine_models(spark, data_dir, catalogue)
     rows = cleaned_frame(spark, data_dir).join(per_turbine, "turbine_id")
     p = F.col("power_output_mw")
     return rows.where(
