@@ -131,3 +131,18 @@ def test_file_ingest_batches_skip_redeliveries(spark, scratch):
     ingest.apply(b1, 1)  # replay after a failure
     got = sorted((r.source_file, r.line_number, r.landed_at) for r in ingest.stored_lines(spark).collect())
     assert got == [("f1", 2, dt.datetime(2026, 1, 1)), ("f2", 2, dt.datetime(2026, 1, 5))]
+
+
+def test_late_summary_update_equals_full_rebuild(spark, data_root, scratch):
+    from windward.plans import incremental
+
+    data = os.path.join(data_root, "sf0.001")
+    old_raw, _, all_raw = incremental._split_by_landing(spark, data)
+    path = os.path.join(scratch, "summary")
+    changed = incremental.refresh_daily_summary(spark, old_raw, all_raw, path, scratch)
+    assert changed.count() > 0
+    stored = spark.read.parquet(path)
+    rebuilt = rollup.summarise(quality.clean_readings(all_raw), 24)
+    cols = ["turbine_id", "period_start", "reading_count", "min_power_mw", "max_power_mw"]
+    assert stored.select(*cols).exceptAll(rebuilt.select(*cols)).count() == 0
+    assert rebuilt.select(*cols).exceptAll(stored.select(*cols)).count() == 0

@@ -229,8 +229,9 @@ def iterative_trim(
 
     Each round is one grouped aggregate over the turbines still in a
     baseline and a join back; periods that have settled keep their last
-    scores. Lineage is cut every round with a reliable checkpoint, so a
-    lost executor recomputes one round, not all of them.
+    scores. Lineage is cut every round with a reliable checkpoint (the
+    session needs a checkpoint folder), so a lost executor recomputes one
+    round, not all of them.
     """
     check_threshold(threshold)
     state = summary.select(

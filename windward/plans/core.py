@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from windward.functions.time import utc_date
 from windward.operators import peers, quality, rollup
-from windward.plans.workspace import run_folder, session_zone
+from windward.plans.workspace import checkpoint_root, run_folder, session_zone
 from windward.sinks.partitions import stage
 from windward.sources.tables import raw_readings
 
@@ -426,6 +426,7 @@ def zscore_stddev_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iterative_fleet_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust fleet scoring that trims flagged turbines from the baseline."""
+    checkpoint_root(spark)
     with session_zone(spark, "UTC"):
         return peers.iterative_trim(spark, summary_frame(spark, data_dir))
 
