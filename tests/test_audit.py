@@ -47,3 +47,27 @@ def test_quality_report_counts_every_line_once(spark, data_root):
         F.sum(F.col("bad_time") + F.col("bad_id") + F.col("duplicate") + F.col("bad_power") + F.col("kept")).alias("parts"),
     ).first()
     assert sums.lines == sums.parts == spark.read.parquet(f"{data}/turbine_readings.parquet").count()
+
+
+def test_delivery_latency_counts_first_landings_and_redeliveries(spark, scratch):
+    import datetime as dt
+
+    # made-up delivery records for three files, one delivered twice
+    rows = [
+        ("file:/land/2026-01-01/a.csv", dt.datetime(2026, 1, 2, 2), 10, 100, "gw-1"),
+        ("file:/land/2026-01-01/b.csv", dt.datetime(2026, 1, 2, 6), 10, 100, "gw-1"),
+        ("file:/land/2026-01-01/b.csv", dt.datetime(2026, 1, 9, 6), 10, 100, "gw-1"),
+        ("file:/land/2026-01-02/c.csv", dt.datetime(2026, 1, 3, 1), 10, 100, "gw-2"),
+    ]
+    spark.createDataFrame(
+        rows, "source_file string, landed_at timestamp, line_count long, byte_size long, gateway string"
+    ).write.mode("overwrite").parquet(os.path.join(scratch, "file_deliveries.parquet"))
+    out = {
+        (r.gateway, r.landing_day.isoformat()): (r.files, r.redeliveries, r.median_latency_hours, r.max_latency_hours)
+        for r in fleet.delivery_latency_report(spark, scratch).collect()
+    }
+    assert out == {
+        ("gw-1", "2026-01-02"): (2, 0, 2.0, 6.0),
+        ("gw-1", "2026-01-09"): (0, 1, None, None),
+        ("gw-2", "2026-01-03"): (1, 0, 1.0, 1.0),
+    }

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windward.functions.time import parse_event_time, utc_date, utc_day_start
@@ -246,6 +246,38 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 FILE_DATE_PATTERN = r"/(\d{4}-\d{2}-\d{2})/[^/]*$"
 
 
+def delivery_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gateway and UTC landing day: files first landed, redeliveries, and
+    hours from the end of each file's data day to its first landing.
+
+    A file's data day is the date folder in its path; it is complete at the
+    following midnight UTC, so latency is measured from then. Redeliveries
+    are later deliveries of a file that had already landed. Median and
+    maximum latency come from one grouped pass with a mergeable quantile
+    sketch.
+    """
+    with session_zone(spark, "UTC"):
+        dl = tables.deliveries(spark, data_dir).select(
+            "source_file",
+            "gateway",
+            "landed_at",
+            F.try_to_date(F.regexp_extract("source_file", FILE_DATE_PATTERN, 1)).alias("_day"),
+        )
+        first = F.row_number().over(
+            Window.partitionBy("source_file").orderBy(F.col("landed_at").asc(), F.col("gateway").asc())
+        )
+        ranked = dl.withColumn("_n", first)
+        ready = utc_day_start(F.date_add("_day", 1))
+        hours = (F.unix_micros("landed_at") - F.unix_micros(ready)) / F.lit(3_600_000_000)
+        rows = ranked.withColumn("_hours", F.when(F.col("_n") == 1, hours))
+        return rows.groupBy("gateway", utc_date("landed_at").alias("landing_day")).agg(
+            F.count_if(F.col("_n") == 1).alias("files"),
+            F.count_if(F.col("_n") > 1).alias("redeliveries"),
+            F.percentile_approx("_hours", 0.5, 10000).alias("median_latency_hours"),
+            F.max("_hours").alias("max_latency_hours"),
+        )
+
+
 def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that came in a file dated after their own UTC day."""
     with session_zone(spark, "UTC"):
