@@ -4,9 +4,10 @@ A baseline is the unweighted mean and sample stddev of the turbine means
 in the same period (and, for site or model baselines, the same group),
 the scored turbine included. Baselines are computed as a grouped
 aggregate and joined back on the period keys instead of a window over
-each period, so no task has to hold a whole period's turbines and the
-aggregate side, one row per period, is small enough for adaptive
-execution to broadcast.
+each period, so no task has to hold a whole period's turbines. The
+aggregate side has one row per period (and group); on stored summaries it
+is counted and broadcast within a bound, otherwise adaptive execution
+chooses the join.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windward.functions.values import guarded_zscore
-from windward.operators.quality import KEY
+from windward.operators.quality import KEY, broadcast_if_bounded
 from windward.operators.rollup import SUMMARY_COLUMNS
 
 DEFAULT_THRESHOLD = 2.0
@@ -37,15 +38,21 @@ def group_baseline(
     value: str = "avg_power_mw",
     mean_name: str = "fleet_avg_power_mw",
     stddev_name: str = "fleet_stddev_mw",
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Attach the mean and sample stddev of ``value`` over each group.
 
     Every member weighs the same whatever its reading count; the stddev is
-    NULL for a group of one, and one NaN mean makes both NaN.
+    NULL for a group of one, and one NaN mean makes both NaN. With
+    ``broadcast_max_rows`` the per-group table is counted first and
+    broadcast only within that bound (use it on stored summaries, where the
+    count is a cheap scan).
     """
     stats = summary.groupBy(*groups).agg(
         F.avg(value).alias(mean_name), F.stddev_samp(value).alias(stddev_name)
     )
+    if broadcast_max_rows is not None:
+        stats = broadcast_if_bounded(stats, broadcast_max_rows)
     return summary.join(stats, on=list(groups), how="inner")
 
 
@@ -65,10 +72,18 @@ def score(
     )
 
 
-def identify_anomalies(summary: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+# Largest per-period baseline table broadcast after counting it.
+MAX_BROADCAST_GROUPS = 1_000_000
+
+
+def identify_anomalies(
+    summary: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    broadcast_max_rows: int | None = None,
+) -> DataFrame:
     """Every summary row with its fleet baseline, z-score and flag."""
     check_threshold(threshold)
-    scored = score(group_baseline(summary), threshold)
+    scored = score(group_baseline(summary, broadcast_max_rows=broadcast_max_rows), threshold)
     return scored.select(
         *SUMMARY_COLUMNS, "fleet_avg_power_mw", "fleet_stddev_mw", "z_score", "is_anomaly"
     )

@@ -64,7 +64,14 @@ def cleaned_frame(
 def summary_frame(
     spark: SparkSession, data_dir: str, hours: int = 24, finite_only: bool = False
 ) -> DataFrame:
-    return rollup.summarise(cleaned_frame(spark, data_dir, finite_only=finite_only), hours)
+    """The per-turbine period summary, stored once in the scratch folder.
+
+    Every scoring query reads the summary at least twice (the rows and the
+    per-period baseline); reading it from storage keeps the cleaned
+    readings from being scanned and aggregated once per branch.
+    """
+    summary = rollup.summarise(cleaned_frame(spark, data_dir, finite_only=finite_only), hours)
+    return stage(summary, run_folder(spark, "summary"), "summary")
 
 
 def scored_frame(
@@ -75,7 +82,9 @@ def scored_frame(
     finite_only: bool = False,
 ) -> DataFrame:
     return peers.identify_anomalies(
-        summary_frame(spark, data_dir, hours, finite_only=finite_only), threshold
+        summary_frame(spark, data_dir, hours, finite_only=finite_only),
+        threshold,
+        broadcast_max_rows=peers.MAX_BROADCAST_GROUPS,
     )
 
 
@@ -366,7 +375,9 @@ def flagged_turbine_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine-period with its fleet mean and spread."""
     with session_zone(spark, "UTC"):
-        base = peers.group_baseline(summary_frame(spark, data_dir))
+        base = peers.group_baseline(
+            summary_frame(spark, data_dir), broadcast_max_rows=peers.MAX_BROADCAST_GROUPS
+        )
         return base.select(
             "turbine_id", "period_start", "avg_power_mw", "fleet_avg_power_mw", "fleet_stddev_mw"
         )
@@ -419,7 +430,9 @@ STDDEV_FLOOR_MW = 0.01
 def zscore_stddev_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet scoring that ignores spreads below 0.01 MW (rounding noise)."""
     with session_zone(spark, "UTC"):
-        base = peers.group_baseline(summary_frame(spark, data_dir))
+        base = peers.group_baseline(
+            summary_frame(spark, data_dir), broadcast_max_rows=peers.MAX_BROADCAST_GROUPS
+        )
         scored = peers.score(base, floor=STDDEV_FLOOR_MW, inclusive_floor=True)
         return scored.select("turbine_id", "period_start", "z_score", "is_anomaly")
 

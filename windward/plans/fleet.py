@@ -129,7 +129,11 @@ def power_curve_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _group_scores(summary: DataFrame, group: str) -> DataFrame:
     base = peers.group_baseline(
-        summary, groups=("period_start", group), mean_name="_m", stddev_name="_s"
+        summary,
+        groups=("period_start", group),
+        mean_name="_m",
+        stddev_name="_s",
+        broadcast_max_rows=peers.MAX_BROADCAST_GROUPS,
     )
     return peers.score(base, mean="_m", stddev="_s")
 
