@@ -432,7 +432,7 @@ def learned_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         train = partials.where("_train")
         curve = train.groupBy("model_code", "bin").agg((F.sum("s") / F.sum("n")).alias("_c"))
         means = train.groupBy("model_code").agg((F.sum("s") / F.sum("n")).alias("_mean"))
-        test = partials.where(~F.col("_train")).join(means, "model_code").join(
+        test = partials.where(~F.col("_train")).join(means, "model_code", "left").join(
             curve, ["model_code", "bin"], "left"
         )
         c = F.coalesce(F.col("_c"), F.col("_mean"))
