@@ -62,15 +62,23 @@ def cleaned_frame(
 
 
 def summary_frame(
-    spark: SparkSession, data_dir: str, hours: int = 24, finite_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    hours: int = 24,
+    finite_only: bool = False,
+    stored: bool = True,
 ) -> DataFrame:
-    """The per-turbine period summary, stored once in the scratch folder.
+    """The per-turbine period summary, by default stored once in the
+    scratch folder.
 
     Every scoring query reads the summary at least twice (the rows and the
     per-period baseline); reading it from storage keeps the cleaned
-    readings from being scanned and aggregated once per branch.
+    readings from being scanned and aggregated once per branch. A query
+    that reads it once passes ``stored=False``.
     """
     summary = rollup.summarise(cleaned_frame(spark, data_dir, finite_only=finite_only), hours)
+    if not stored:
+        return summary
     return stage(summary, run_folder(spark, "summary"), "summary")
 
 
@@ -286,19 +294,19 @@ def period_assign(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFr
 def turbine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power statistics per turbine and 24-hour period."""
     with session_zone(spark, "UTC"):
-        return summary_frame(spark, data_dir, 24)
+        return summary_frame(spark, data_dir, 24, stored=False)
 
 
 def turbine_summary_5h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power statistics per turbine over 5-hour epoch-aligned periods."""
     with session_zone(spark, "UTC"):
-        return summary_frame(spark, data_dir, 5)
+        return summary_frame(spark, data_dir, 5, stored=False)
 
 
 def turbine_summary_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power statistics per turbine over 168-hour epoch-aligned periods."""
     with session_zone(spark, "UTC"):
-        return summary_frame(spark, data_dir, 168)
+        return summary_frame(spark, data_dir, 168, stored=False)
 
 
 def turbine_summary_new_york(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +314,7 @@ def turbine_summary_new_york(spark: SparkSession, data_dir: str) -> DataFrame:
     text is New York time and dates are New York dates, while periods stay
     aligned to the epoch in UTC."""
     with session_zone(spark, "America/New_York"):
-        return summary_frame(spark, data_dir, 24)
+        return summary_frame(spark, data_dir, 24, stored=False)
 
 
 def sliding_24h_summary(spark: SparkSession, data_dir: str) -> DataFrame:
