@@ -17,6 +17,7 @@ CASES = [
     ("turbine_summary", core.turbine_summary, core_sql.TURBINE_SUMMARY_SQL, None),
     ("turbine_summary_5h", core.turbine_summary_5h, core_sql.TURBINE_SUMMARY_5H_SQL, None),
     ("turbine_summary_weekly", core.turbine_summary_weekly, core_sql.TURBINE_SUMMARY_WEEKLY_SQL, None),
+    ("turbine_summary_new_york", core.turbine_summary_new_york, core_sql.NEW_YORK_SUMMARY_SQL, None),
     ("period_assign", core.period_assign, core_sql.PERIOD_ASSIGNMENT_SQL, None),
     ("event_date_counts", core.event_date_counts, core_sql.EVENT_DATE_SIZES_SQL, None),
     ("fleet_baseline", core.fleet_baseline, core_sql.FLEET_BASELINE_SQL, None),

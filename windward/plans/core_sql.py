@@ -651,3 +651,41 @@ SELECT u.model_code, floor(u.wind_speed / 0.5) * 0.5 + 0.25 AS bin_center, count
 FROM usable u LEFT JOIN turbine_models m USING (model_code)
 GROUP BY u.model_code, floor(u.wind_speed / 0.5)"""
 )
+
+# The daily summary with zone-less text read as New York time and period
+# dates taken in New York; periods stay aligned to the epoch in UTC.
+NEW_YORK_SUMMARY_SQL = (
+    _clean(24)
+    .replace(
+        "|| CASE WHEN p.z IN ('', 'Z') THEN '+00:00' ELSE p.z END\n"
+        "            AS TIMESTAMPTZ) AT TIME ZONE 'UTC'",
+        "|| CASE WHEN p.z = 'Z' THEN '+00:00' ELSE p.z END\n"
+        "            AS TIMESTAMPTZ) AT TIME ZONE 'UTC'",
+    )
+    .replace(
+        "        END AS event_ts\n    FROM parts",
+        "        END AS parsed_ts, p.z = '' AS local_text\n    FROM parts",
+    )
+    .replace(
+        "parsed AS (",
+        "parsed_parts AS (",
+        1,
+    )
+    .replace(
+        "keyed AS (",
+        """parsed AS (
+    SELECT * EXCLUDE (parsed_ts, local_text),
+        CASE WHEN local_text
+             THEN timezone('America/New_York', parsed_ts) AT TIME ZONE 'UTC'
+             ELSE parsed_ts END AS event_ts
+    FROM parsed_parts
+),
+keyed AS (""",
+        1,
+    )
+    + """
+SELECT turbine_id, period_start, period_start + INTERVAL 24 HOUR AS period_end,
+    min_power_mw, max_power_mw, avg_power_mw, power_stddev_mw, reading_count,
+    CAST(timezone('America/New_York', timezone('UTC', period_start)) AS DATE) AS period_date
+FROM summary"""
+)
