@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import compare, duck
-from windward.plans import core, core_sql, fleet
+from windward.plans import core, core_sql, fleet, incremental
 
 CASES = [
     ("parse_event_time", core.parse_event_time, core_sql.PARSED_EVENT_TIMES_SQL, None),
@@ -53,6 +53,7 @@ CASES = [
     ("leave_one_out_zscore", core.leave_one_out_zscore, core_sql.LEAVE_ONE_OUT_SQL, None),
     ("sliding_24h_summary", core.sliding_24h_summary, core_sql.SLIDING_DAY_SQL, None),
     ("power_curve_bins", fleet.power_curve_bins, core_sql.POWER_CURVE_BINS_SQL, None),
+    ("incremental_file_ingest", incremental.incremental_file_ingest, core_sql.INGESTED_FILES_SQL, None),
 ]
 
 

@@ -689,3 +689,15 @@ SELECT turbine_id, period_start, period_start + INTERVAL 24 HOUR AS period_end,
     CAST(timezone('America/New_York', timezone('UTC', period_start)) AS DATE) AS period_date
 FROM summary"""
 )
+
+# Every delivered file ingested once: its first landing and its distinct lines.
+INGESTED_FILES_SQL = """
+WITH firsts AS (
+    SELECT source_file, min(landed_at) AS landed_at FROM file_deliveries GROUP BY source_file
+),
+lines AS (
+    SELECT source_file, count(DISTINCT line_number) AS row_count
+    FROM turbine_readings GROUP BY source_file
+)
+SELECT f.source_file, f.landed_at, coalesce(l.row_count, 0) AS row_count
+FROM firsts f LEFT JOIN lines l USING (source_file)"""
