@@ -54,6 +54,7 @@ CASES = [
     ("sliding_24h_summary", core.sliding_24h_summary, core_sql.SLIDING_DAY_SQL, None),
     ("power_curve_bins", fleet.power_curve_bins, core_sql.POWER_CURVE_BINS_SQL, None),
     ("incremental_file_ingest", incremental.incremental_file_ingest, core_sql.INGESTED_FILES_SQL, None),
+    ("cleaned_partition_upsert", incremental.cleaned_partition_upsert, core_sql.UPSERT_OUTCOMES_SQL, None),
 ]
 
 

@@ -701,3 +701,53 @@ lines AS (
 )
 SELECT f.source_file, f.landed_at, coalesce(l.row_count, 0) AS row_count
 FROM firsts f LEFT JOIN lines l USING (source_file)"""
+
+_PREFERENCE = """CASE WHEN power_output_mw >= 0 THEN 0 ELSE 1 END,
+                 power_output_mw ASC NULLS LAST, wind_speed ASC NULLS LAST,
+                 wind_direction ASC NULLS LAST, source_file ASC NULLS LAST"""
+
+# Readings of files first landed before 2026-02-15 upserted with those of
+# later files: per touched date, keys inserted, updated and unchanged.
+UPSERT_OUTCOMES_SQL = f"""
+WITH {_PARSE.strip()},
+firsts AS (SELECT source_file, min(landed_at) AS first_landed FROM file_deliveries GROUP BY ALL),
+keyed AS (
+    SELECT trim(p.turbine_id, ' ') AS turbine_id, p.event_ts, p.wind_speed, p.wind_direction,
+        p.power_output AS power_output_mw, p.source_file,
+        CASE WHEN f.first_landed < TIMESTAMPTZ '2026-02-15 00:00:00+00' THEN 'old' ELSE 'new' END
+            AS side
+    FROM parsed p JOIN firsts f USING (source_file)
+    WHERE p.event_ts IS NOT NULL AND length(trim(p.turbine_id, ' ')) > 0
+),
+std AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY side, turbine_id, event_ts
+                                     ORDER BY {_PREFERENCE}) AS rn
+        FROM keyed)
+    WHERE rn = 1 AND power_output_mw >= 0
+),
+merged AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY turbine_id, event_ts
+                                     ORDER BY {_PREFERENCE}) AS rn
+        FROM std)
+    WHERE rn = 1
+),
+outcomes AS (
+    SELECT n.turbine_id, n.event_ts,
+        CASE WHEN o.turbine_id IS NULL THEN 'inserted'
+             WHEN m.wind_speed IS NOT DISTINCT FROM o.wind_speed
+              AND m.wind_direction IS NOT DISTINCT FROM o.wind_direction
+              AND m.power_output_mw IS NOT DISTINCT FROM o.power_output_mw
+              AND m.source_file IS NOT DISTINCT FROM o.source_file THEN 'unchanged'
+             ELSE 'updated' END AS change
+    FROM std n
+    JOIN merged m USING (turbine_id, event_ts)
+    LEFT JOIN std o ON o.side = 'old' AND o.turbine_id = n.turbine_id AND o.event_ts = n.event_ts
+    WHERE n.side = 'new'
+)
+SELECT CAST(event_ts AS DATE) AS event_date,
+    count(*) FILTER (WHERE change = 'inserted') AS inserted,
+    count(*) FILTER (WHERE change = 'updated') AS updated,
+    count(*) FILTER (WHERE change = 'unchanged') AS unchanged
+FROM outcomes GROUP BY ALL"""
