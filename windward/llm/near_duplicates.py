@@ -38,53 +38,60 @@ from windward.llm.shingles import alike, mix, shingle_set
 from windward.plans.workspace import run_folder
 from windward.sinks.partitions import stage
 
-WIDTH = 64
+WIDTH = 256
+#: Tokens that nodes branch by are kept whole; of the others, a byte is enough.
+TOKENS = 64
 TREES, BRANCHES = 3, 2
 #: Documents that one task compares with each other, and members that the
 #: parts of a family share.
 NODE_SIZE, SHARED = 200, 24
 #: A child with this share of its parent is a family of near copies.
 FAMILY = 0.75
-#: How far below the threshold a sketch may estimate a true link: 3.6 standard
+#: How far below the threshold a sketch may estimate a true link: 3.2 standard
 #: deviations of the estimate at a similarity of 0.8.
-SLACK = 0.18
+SLACK = 0.08
 
-_SEEDS = mix(np.arange(1, WIDTH + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
+_SEEDS = mix(np.arange(1, WIDTH // 2 + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
 
 
-def sketch(shingles: np.ndarray) -> bytes:
-    """The smallest hash under each hash function, 4 bytes each."""
-    least = np.full(WIDTH, np.iinfo(np.uint64).max)
-    for start in range(0, len(shingles), 4096):
-        block = mix(shingles[start : start + 4096, None] * _SEEDS)
-        np.minimum(least, block.min(axis=0), out=least)
-    return (least >> np.uint64(32)).astype("<u4").tobytes()
+def sketch(shingles: np.ndarray) -> tuple[bytes, bytes]:
+    """The smallest hash under each hash function: the first ones whole, in
+    4 bytes each, and the last byte of all.
+
+    One product of 64 bits serves as two hashes of 32.
+    """
+    least = np.full(WIDTH, np.iinfo(np.uint32).max, np.uint32)
+    for start in range(0, len(shingles), 1024):
+        block = shingles[start : start + 1024, None] * _SEEDS
+        block ^= block >> np.uint64(32)
+        np.minimum(least, block.view(np.uint32).min(axis=0), out=least)
+    return least[:TOKENS].tobytes(), least.astype(np.uint8).tobytes()
 
 
 def describe_sets(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a digest of the whole set and its sketch."""
 
-    @F.arrow_udf("struct<n:long,digest:binary,sketch:binary>")
+    @F.arrow_udf("struct<n:long,digest:binary,tokens:binary,sketch:binary>")
     def describe(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
             found = shingle_set(text, words)
-            rows.append((len(found), hashlib.md5(found.tobytes()).digest(), sketch(found)))
-        n, digest, tokens = zip(*rows) if rows else ((), (), ())
+            rows.append((len(found), hashlib.md5(found.tobytes()).digest(), *sketch(found)))
+        n, *others = zip(*rows) if rows else [()] * 4
         return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(tokens, pa.binary())],
-            names=["n", "digest", "sketch"],
+            [pa.array(n, pa.int64()), *(pa.array(x, pa.binary()) for x in others)],
+            names=["n", "digest", "tokens", "sketch"],
         )
 
     found = docs.select("doc_id", describe.asNondeterministic()("text").alias("set"))
-    return found.select("doc_id", F.col("set.n").alias("n_shingles"), "set.digest", "set.sketch")
+    return found.select("doc_id", "set.*").withColumnRenamed("n", "n_shingles")
 
 
 def child_nodes(path: Column, tokens: Column) -> Column:
     """The children that a document with this sketch has under the node ``path``."""
     children = []
     for branch in range(BRANCHES):
-        position = F.pmod(F.xxhash64(path, F.lit(branch)), F.lit(WIDTH)).cast("int")
+        position = F.pmod(F.xxhash64(path, F.lit(branch)), F.lit(TOKENS)).cast("int")
         token = F.substr(tokens, position * 4 + 1, F.lit(4))
         children.append(F.xxhash64(path, F.lit(branch), token))
     return F.array(*children)
@@ -98,7 +105,7 @@ def grow_trees(sets: DataFrame, total: int, folder: str) -> DataFrame:
     """
     nodes = sets.select(
         "id",
-        "sketch",
+        "tokens",
         F.explode(F.array(*map(F.lit, range(TREES))).cast("array<long>")).alias("path"),
         F.lit(total).cast("long").alias("n"),
     )
@@ -106,7 +113,9 @@ def grow_trees(sets: DataFrame, total: int, folder: str) -> DataFrame:
     while True:
         children = stage(
             nodes.select(
-                "id", F.col("n").alias("parent_n"), F.explode(child_nodes(F.col("path"), F.col("sketch"))).alias("path")
+                "id",
+                F.col("n").alias("parent_n"),
+                F.explode(child_nodes(F.col("path"), F.col("tokens"))).alias("path"),
             ),
             folder,
             "children",
@@ -121,7 +130,7 @@ def grow_trees(sets: DataFrame, total: int, folder: str) -> DataFrame:
         inner = placed.filter("not leaf")
         if inner.isEmpty():
             break
-        nodes = inner.select("id", "path", "n").join(sets, "id")
+        nodes = inner.select("id", "path", "n").join(sets.select("id", "tokens"), "id")
     found = leaves[0]
     for more in leaves[1:]:
         found = found.unionByName(more)
@@ -175,7 +184,7 @@ def likely_pairs(members: DataFrame, least: float, every: bool) -> DataFrame:
         held = None  # the last group of a batch may go on in the next
         for batch in batches:
             numbers = [batch.column(c).to_numpy() for c in ("path", "part", "id", "component")]
-            tokens = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), "<u4")
+            tokens = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8)
             rows = [np.stack(numbers[:2], axis=1), *numbers[2:], tokens.reshape(-1, WIDTH)]
             if held is not None:
                 rows = [np.concatenate(x) for x in zip(held, rows)]
@@ -240,7 +249,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     single = members.filter("doc_id = id").select("id")
     sets = stage(
-        described.select(F.col("doc_id").alias("id"), "sketch").join(single, "id"), folder, "classes"
+        described.select(F.col("doc_id").alias("id"), "tokens", "sketch").join(single, "id"),
+        folder,
+        "classes",
     )
     leaves = stage(grow_trees(sets, sets.count(), folder), folder, "leaves")
 
