@@ -38,7 +38,7 @@ from windward.llm.shingles import alike, mix, shingle_set
 from windward.plans.workspace import run_folder
 from windward.sinks.partitions import stage
 
-WIDTH = 256
+WIDTH = 512
 #: Tokens that nodes branch by are kept whole; of the others, a byte is enough.
 TOKENS = 64
 TREES, BRANCHES = 3, 2
@@ -49,7 +49,7 @@ NODE_SIZE, SHARED = 200, 24
 FAMILY = 0.75
 #: How far below the threshold a sketch may estimate a true link: 3.2 standard
 #: deviations of the estimate at a similarity of 0.8.
-SLACK = 0.08
+SLACK = 0.057
 
 _SEEDS = mix(np.arange(1, WIDTH // 2 + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
 
@@ -253,6 +253,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         folder,
         "classes",
     )
+    sketches = sets.select("id", "sketch")
     leaves = stage(grow_trees(sets, sets.count(), folder), folder, "leaves")
 
     parts = F.ceil(F.col("n") / NODE_SIZE).cast("int")
@@ -264,13 +265,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.col("id").alias("component"),
         F.explode(F.when(shared, F.sequence(F.lit(0), parts - 1)).otherwise(own_part)).alias("part"),
     )
-    pairs = stage(likely_pairs(dealt.join(sets, "id"), least, every=False), folder, "pairs")
+    pairs = stage(likely_pairs(dealt.join(sketches, "id"), least, every=False), folder, "pairs")
     tested = stage(confirm(pairs, docs, words, percent), folder, "tested")
     links = tested.filter("linked")
     found = stage(connected_components(links), folder, "components")
 
     rest = unsettled(leaves, tested, found, folder)
-    more = likely_pairs(rest.join(sets, "id"), least, every=True).join(pairs, ["a", "b"], "left_anti")
+    more = likely_pairs(rest.join(sketches, "id"), least, every=True).join(pairs, ["a", "b"], "left_anti")
     more = stage(more, folder, "pairs")
     if not more.isEmpty():
         late = stage(confirm(more, docs, words, percent), folder, "tested").filter("linked")
@@ -289,11 +290,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def unsettled(leaves: DataFrame, tested: DataFrame, found: DataFrame, folder: str) -> DataFrame:
     """Members of nodes in which a pair may have been passed over.
 
-    These are nodes with a pair that failed, and families that were dealt out,
+    These are nodes with a pair that failed and is not connected otherwise, and families that were dealt out,
     as far as they hold several components. The largest component of a node is
     dealt over parts; the other members go to all of them.
     """
-    failed = tested.filter("not linked")
+    component_a, component_b = (
+        found.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"
+    )
+    failed = (
+        tested.filter("not linked")
+        .join(component_a, "a", "left")
+        .join(component_b, "b", "left")
+        .filter(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
+        .select("a", "b")
+    )
     a, b = (leaves.select(F.col("id").alias(x), "path") for x in "ab")
     doubtful = failed.join(a, "a").join(b, ["b", "path"]).select("path")
     doubtful = doubtful.unionByName(leaves.filter(F.col("n") > NODE_SIZE).select("path")).distinct()
