@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from rows import raw
 from windward.operators import peers, quality, rollup
-from windward.plans.incremental import ingest_landed_files, standardised_valid_power, upsert_readings
+from windward.plans.incremental import (
+    ingest_landed_files,
+    refresh_daily_summary,
+    standardised_valid_power,
+    upsert_readings,
+)
 from windward.streaming.fleet import FleetTables
 from windward.streaming.file_ingest import FileIngest
 
@@ -14,6 +19,37 @@ def _deliveries(spark, rows):
     return spark.createDataFrame(rows, "source_file string, landed_at timestamp")
 
 
+def test_files_of_one_day_in_two_runs_both_keep_their_lines(spark, scratch):
+    readings = spark.createDataFrame(
+        [("morning", 2, "a"), ("evening", 2, "b"), ("evening", 3, "c")],
+        "source_file string, line_number long, timestamp string",
+    ).withColumn("turbine_id", F.lit("T"))
+    landed = [("morning", dt.datetime(2026, 1, 2, 8)), ("evening", dt.datetime(2026, 1, 2, 20))]
+    state = os.path.join(scratch, "state")
+    assert ingest_landed_files(spark, _deliveries(spark, landed[:1]), readings, state) == 1
+    assert ingest_landed_files(spark, _deliveries(spark, landed), readings, state) == 1
+    stored = spark.read.parquet(f"{state}/lines").collect()
+    assert sorted((r.source_file, r.line_number) for r in stored) == [
+        ("evening", 2),
+        ("evening", 3),
+        ("morning", 2),
+    ]
+
+
+def test_refresh_reports_real_changes_and_empties_dates(spark, scratch):
+    kept = [(f"2026-01-0{d}T0{h}:00:00Z", "A", 8.0, 90.0, 0.1 * h) for d in (1, 2) for h in range(9)]
+    old = raw(spark, kept + [("2026-01-05T01:00:00Z", "B", 8.0, 90.0, 4.0)])
+    new = raw(spark, kept[::-1] + [("2026-01-02T11:00:00Z", "A", 8.0, 90.0, 7.0)])
+    path = os.path.join(scratch, "summary")
+    changed = refresh_daily_summary(spark, old, new, path, scratch).collect()
+    assert sorted((r.turbine_id, r.old_reading_count, r.new_reading_count) for r in changed) == [
+        ("A", 9, 10),
+        ("B", 1, 0),
+    ]
+    stored = {(r.turbine_id, r.period_start.day): r.reading_count for r in spark.read.parquet(path).collect()}
+    assert stored == {("A", 1): 9, ("A", 2): 10}
+
+
 def test_file_ingest_resumes_without_repeats(spark, scratch):
     readings = spark.createDataFrame(
         [("f1", 2, "a"), ("f1", 2, "a"), ("f1", 3, "b"), ("f2", 2, "c"), ("f3", 2, "d"), ("f9", 2, "z")],

@@ -14,14 +14,18 @@ def _scores(df):
     return {r.turbine_id: r for r in peers.score(peers.group_baseline(df)).collect()}
 
 
-def test_lone_outlier_among_eleven_is_flagged(spark):
-    out = _scores(fleet(spark, [5.0] * 10 + [0.0]))
-    assert [t for t, r in out.items() if r.is_anomaly] == ["T11"]
-    r = out["T11"]
-    assert r.fleet_avg_power_mw == pytest.approx(4.545455, abs=1e-6)
-    assert r.fleet_stddev_mw == pytest.approx(1.507557, abs=1e-6)
-    assert r.z_score == pytest.approx(-3.015113, abs=1e-6)
-    assert out["T01"].z_score == pytest.approx(0.301511, abs=1e-6)
+def test_strong_turbine_in_a_spread_fleet_is_flagged(spark):
+    means = [1.0, 1.2, 0.8, 1.1, 0.9, 1.0, 1.3, 0.7, 4.0]
+    out = _scores(fleet(spark, means))
+    m, s = statistics.fmean(means), statistics.stdev(means)
+    assert [t for t, r in out.items() if r.is_anomaly] == ["T09"]
+    for i, x in enumerate(means):
+        assert out[f"T{i + 1:02d}"].z_score == pytest.approx((x - m) / s)
+
+
+def test_equal_peers_give_no_score(spark):
+    out = {r.turbine_id: r for r in peers.leave_one_out(fleet(spark, [0.1] * 4 + [5.0])).collect()}
+    assert out["T05"].z_score is None and not out["T05"].is_anomaly
 
 
 def test_small_fleets_cannot_flag_and_six_can(spark):

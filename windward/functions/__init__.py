@@ -7,7 +7,6 @@ functions, so it stays inside whole-stage code generation.
 from windward.functions.time import (
     ISO_INSTANT_PATTERN,
     bucket_start,
-    micros_to_ts,
     parse_event_time,
     utc_date,
 )
@@ -24,7 +23,6 @@ __all__ = [
     "bucket_start",
     "finite_non_negative",
     "guarded_zscore",
-    "micros_to_ts",
     "non_negative",
     "null_outside",
     "parse_event_time",

@@ -35,10 +35,6 @@ def parse_event_time(text: str | Column) -> Column:
     return F.when(c.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(c))
 
 
-def micros_to_ts(micros: Column) -> Column:
-    return F.timestamp_micros(micros)
-
-
 def bucket_start(ts: str | Column, hours: int) -> Column:
     """Start of the ``hours``-long bucket holding ``ts``, aligned to the Unix epoch.
 

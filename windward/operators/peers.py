@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windward.functions.values import guarded_zscore
@@ -137,6 +137,8 @@ def leave_one_out(
         F.count(x).over(after).alias("_nb"),
         F.avg(x).over(after).alias("_mb"),
         (F.var_pop(x).over(after) * F.count(x).over(after)).alias("_qb"),
+        F.least(F.min(x).over(before), F.min(x).over(after)).alias("_low"),
+        F.greatest(F.max(x).over(before), F.max(x).over(after)).alias("_high"),
     )
     na, nb = F.col("_na"), F.col("_nb")
     ma = F.coalesce(F.col("_ma"), F.lit(0.0))
@@ -147,6 +149,8 @@ def leave_one_out(
     delta = mb - ma
     mean = F.when(na == 0, mb).when(nb == 0, ma).otherwise(ma + delta * nb / n)
     m2 = F.when((na == 0) | (nb == 0), qa + qb).otherwise(qa + qb + delta * delta * na * nb / n)
+    # Rounding must not give equal values a spread.
+    m2 = F.when(F.col("_low") == F.col("_high"), 0.0).otherwise(m2)
     sd = F.when(n >= 2, F.sqrt(m2 / (n - 1)))
     z = F.when(sd > 0, (x - mean) / sd)
     out = parts.withColumn("others_mean", mean).withColumn("others_stddev", sd).withColumn(
@@ -155,7 +159,7 @@ def leave_one_out(
     out = out.withColumn(
         "is_anomaly", F.coalesce(F.abs(F.col("z_score")) > F.lit(threshold), F.lit(False))
     )
-    return out.drop("_na", "_ma", "_qa", "_nb", "_mb", "_qb")
+    return out.drop("_na", "_ma", "_qa", "_nb", "_mb", "_qb", "_low", "_high")
 
 
 def flag_runs(scored: DataFrame, hours: int = 24) -> DataFrame:
@@ -236,7 +240,6 @@ def iterative_trim(
     summary: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     min_baseline: int = 3,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Robust baseline: drop flagged turbines from each period's baseline and
     rescore until no new turbine is flagged or fewer than ``min_baseline``
@@ -261,7 +264,7 @@ def iterative_trim(
     )
     state = state.checkpoint()
     period_state = period_state.checkpoint()
-    for _ in range(max_rounds):
+    while True:  # every round but the last drops a turbine from each active period
         active = period_state.where("active").select("period_start")
         if active.isEmpty():
             break
@@ -300,7 +303,3 @@ def iterative_trim(
         (F.abs(F.col("z_score")) > F.lit(threshold)).alias("is_anomaly"),
         "rounds",
     )
-
-
-def flagged_column(threshold: float) -> Column:
-    return F.abs(F.col("z_score")) > F.lit(float(threshold))

@@ -8,11 +8,13 @@ the shuffle, so a high-rate turbine is pre-summed in every map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windward.functions.time import MICROS_PER_HOUR, bucket_start, shift_hours
-from windward.operators.quality import KEY, POWER, TIME
+from windward.operators.quality import DIRECTION, KEY, POWER, SPEED, TIME
 
 SUMMARY_COLUMNS = (
     "turbine_id",
@@ -52,16 +54,47 @@ def power_stats(value: str = POWER) -> list:
     ]
 
 
-def summarise(df: DataFrame, hours: int = 24) -> DataFrame:
+def valid_wind_counts() -> list[Column]:
+    """How many readings of a group have a valid speed and a valid direction."""
+    return [F.count(SPEED).alias("_speeds"), F.count(DIRECTION).alias("_directions")]
+
+
+def keep_fillable(groups: DataFrame) -> DataFrame:
+    """Groups of turbines with some valid speed and some valid direction.
+
+    ``groups`` are aggregates per turbine and something else that include
+    ``valid_wind_counts``. Cleaning drops exactly the other turbines, so an
+    aggregate that needs no wind values is right without filling any.
+    """
+    own = Window.partitionBy(KEY)
+    return (
+        groups.withColumns(
+            {c: F.sum(c).over(own) for c in ("_speeds", "_directions")}
+        )
+        .where("_speeds > 0 and _directions > 0")
+        .drop("_speeds", "_directions")
+    )
+
+
+def summarise_fillable(df: DataFrame, hours: int = 24) -> DataFrame:
+    """The summary of cleaned readings, straight from readings whose wind is
+    not filled yet."""
+    return keep_fillable(summarise(df, hours, valid_wind_counts()))
+
+
+def summarise(df: DataFrame, hours: int = 24, extra: Sequence[Column] = ()) -> DataFrame:
     """One row per turbine and period holding a reading.
 
     Min, max, mean and sample stddev (NULL for one reading) of power and
     the reading count; ``period_date`` is the date of ``period_start`` in
     the session time zone. Empty periods produce no row.
     """
-    periods = assign_period(df.select(KEY, TIME, POWER), hours)
-    summary = periods.groupBy(KEY, "period_start", "period_end").agg(*power_stats())
-    return summary.withColumn("period_date", F.to_date("period_start")).select(*SUMMARY_COLUMNS)
+    periods = assign_period(df, hours)
+    summary = periods.groupBy(KEY, "period_start", "period_end").agg(*power_stats(), *extra)
+    more = summary.columns[3 + len(power_stats()) :]
+    return summary.withColumn("period_date", F.to_date("period_start")).select(
+        *SUMMARY_COLUMNS, *more
+    )
 
 
 def sliding_summary(df: DataFrame, width_hours: int = 24, step_hours: int = 1) -> DataFrame:
@@ -71,8 +104,9 @@ def sliding_summary(df: DataFrame, width_hours: int = 24, step_hours: int = 1) -
     Readings are first folded into one partial row per turbine and step
     bucket (count, sum, min, max and the sum of squared deviations), and
     only those partials are copied into the ``width / step`` windows that
-    cover them, so the fan-out is per bucket, not per reading. Windows are
-    merged with the parallel-variance formula.
+    cover them, so the fan-out is per bucket, not per reading. Squares are
+    taken of distances to the turbine's least value, which keeps them small.
+    With columns for wind, turbines whose wind cannot be filled are left out.
     """
     check_hours(width_hours)
     check_hours(step_hours)
@@ -82,7 +116,7 @@ def sliding_summary(df: DataFrame, width_hours: int = 24, step_hours: int = 1) -
     step_micros = step_hours * MICROS_PER_HOUR
     p = F.col(POWER)
     partial = (
-        df.select(KEY, POWER, bucket_start(TIME, step_hours).alias("bucket"))
+        df.withColumn("bucket", bucket_start(TIME, step_hours))
         .groupBy(KEY, "bucket")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -90,23 +124,30 @@ def sliding_summary(df: DataFrame, width_hours: int = 24, step_hours: int = 1) -
             F.min(p).alias("lo"),
             F.max(p).alias("hi"),
             (F.var_pop(p) * F.count(p)).alias("m2"),
+            *(valid_wind_counts() if SPEED in df.columns else ()),
         )
     )
+    if SPEED in df.columns:
+        partial = keep_fillable(partial)
+    partial = partial.withColumn("base", F.min("lo").over(Window.partitionBy(KEY)))
     fanned = partial.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).withColumn(
         "window_start",
         F.timestamp_micros(F.unix_micros("bucket") - F.col("k") * F.lit(step_micros)),
     )
-    mean_i = F.col("s") / F.col("n")
+    above = F.col("s") / F.col("n") - F.col("base")
     merged = fanned.groupBy(KEY, "window_start").agg(
         F.sum("n").alias("reading_count"),
         F.sum("s").alias("total"),
         F.min("lo").alias("min_power_mw"),
         F.max("hi").alias("max_power_mw"),
-        F.sum(F.col("m2") + F.col("n") * mean_i * mean_i).alias("sq"),
+        F.sum(F.col("n") * above).alias("above"),
+        F.sum(F.col("m2") + F.col("n") * above * above).alias("sq"),
     )
     n = F.col("reading_count")
     mean = F.col("total") / n
-    m2 = F.col("sq") - F.col("total") * mean
+    m2 = F.when(F.col("min_power_mw") == F.col("max_power_mw"), 0.0).otherwise(
+        F.col("sq") - F.col("above") * F.col("above") / n
+    )
     return merged.select(
         KEY,
         "window_start",

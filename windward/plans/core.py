@@ -16,6 +16,7 @@ from windward.functions.time import utc_date
 from windward.operators import peers, quality, rollup
 from windward.plans.workspace import checkpoint_root, run_folder, session_zone
 from windward.sinks.partitions import stage
+from windward.sinks.tables import read_table, write_table
 from windward.sources.tables import raw_readings
 
 CLEANED_COLUMNS = (
@@ -61,6 +62,13 @@ def cleaned_frame(
     return cleaned.withColumn("event_date", F.to_date("event_ts")).select(*CLEANED_COLUMNS)
 
 
+def valued_frame(spark: SparkSession, data_dir: str, finite_only: bool = False) -> DataFrame:
+    """Standardised readings after the bounds and the power filter, wind not
+    filled: enough for aggregates that never use wind values."""
+    standard = quality.standardise(raw_readings(spark, data_dir))
+    return quality.apply_value_rules(standard, finite_only=finite_only)
+
+
 def summary_frame(
     spark: SparkSession,
     data_dir: str,
@@ -76,7 +84,7 @@ def summary_frame(
     readings from being scanned and aggregated once per branch. A query
     that reads it once passes ``stored=False``.
     """
-    summary = rollup.summarise(cleaned_frame(spark, data_dir, finite_only=finite_only), hours)
+    summary = rollup.summarise_fillable(valued_frame(spark, data_dir, finite_only), hours)
     if not stored:
         return summary
     return stage(summary, run_folder(spark, "summary"), "summary")
@@ -191,11 +199,6 @@ def finite_power_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardised readings after the bounds and the power filter."""
-    return quality.apply_value_rules(quality.standardise(raw_readings(spark, data_dir)))
-
-
 def _filled(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
     """Valued readings with wind filled, keeping rows a fill cannot complete.
 
@@ -203,7 +206,7 @@ def _filled(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFram
     cleaning, so deduplication runs a single time.
     """
     folder = run_folder(spark, "fill")
-    valued = stage(_valued(spark, data_dir), folder, "valued")
+    valued = stage(valued_frame(spark, data_dir), folder, "valued")
     medians = stage(quality.lower_medians(valued, exact=exact), folder, "medians")
     return quality.fill_wind(
         valued, drop_unfillable=False, medians=quality.broadcast_if_bounded(medians)
@@ -234,7 +237,7 @@ def turbine_median_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per turbine, the exact lower median speed and direction and how many
     valid values each rests on."""
     with session_zone(spark, "UTC"):
-        meds = quality.lower_medians(_valued(spark, data_dir), exact=True)
+        meds = quality.lower_medians(valued_frame(spark, data_dir), exact=True)
         return meds.select(
             "turbine_id",
             F.col("median_wind_speed"),
@@ -247,7 +250,7 @@ def turbine_median_wind(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_unfillable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbines whose rows all go because a wind column has no valid value."""
     with session_zone(spark, "UTC"):
-        per = _valued(spark, data_dir).groupBy("turbine_id").agg(
+        per = valued_frame(spark, data_dir).groupBy("turbine_id").agg(
             F.count(F.lit(1)).alias("dropped_rows"),
             F.count("wind_speed").alias("_speeds"),
             F.count("wind_direction").alias("_dirs"),
@@ -262,20 +265,34 @@ def drop_unfillable(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def published(spark: SparkSession, table: DataFrame, name: str, date: str) -> DataFrame:
+    """``table`` written whole, partitioned by its date column, and read back."""
+    path = f"{run_folder(spark, 'published')}/{name}"
+    write_table(table, path, "parquet", [date])
+    return read_table(spark, path, table.schema, "parquet")
+
+
 def cleaned_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, deduplicated and filled readings, ready for analysis."""
     with session_zone(spark, "UTC"):
-        return cleaned_frame(spark, data_dir)
+        return published(spark, cleaned_frame(spark, data_dir), "cleaned", "event_date")
 
 
 def event_date_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and time span of each event-date partition of the cleaned table."""
     with session_zone(spark, "UTC"):
-        return cleaned_frame(spark, data_dir).groupBy("event_date").agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count_distinct("turbine_id").alias("turbines"),
+        dated = valued_frame(spark, data_dir).withColumn("event_date", F.to_date("event_ts"))
+        per_turbine = dated.groupBy("turbine_id", "event_date").agg(
+            F.count(F.lit(1)).alias("n"),
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
+            *rollup.valid_wind_counts(),
+        )
+        return rollup.keep_fillable(per_turbine).groupBy("event_date").agg(
+            F.sum("n").alias("readings"),
+            F.count(F.lit(1)).alias("turbines"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
 
 
@@ -294,7 +311,8 @@ def period_assign(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFr
 def turbine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power statistics per turbine and 24-hour period."""
     with session_zone(spark, "UTC"):
-        return summary_frame(spark, data_dir, 24, stored=False)
+        summary = summary_frame(spark, data_dir, 24, stored=False)
+        return published(spark, summary, "summary", "period_date")
 
 
 def turbine_summary_5h(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,7 +338,7 @@ def turbine_summary_new_york(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_24h_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 24-hour statistics per turbine, one window per whole hour."""
     with session_zone(spark, "UTC"):
-        return rollup.sliding_summary(cleaned_frame(spark, data_dir), 24, 1)
+        return rollup.sliding_summary(valued_frame(spark, data_dir), 24, 1)
 
 
 def missing_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,11 +350,10 @@ def missing_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     generated per turbine from its own first and last day.
     """
     with session_zone(spark, "UTC"):
-        cleaned = cleaned_frame(spark, data_dir)
-        hourly = cleaned.groupBy(
+        hourly = valued_frame(spark, data_dir).groupBy(
             "turbine_id", rollup.bucket_start("event_ts", 1).alias("hour")
-        ).agg(F.count(F.lit(1)).alias("n"))
-        daily = hourly.groupBy("turbine_id", utc_date("hour").alias("day")).agg(
+        ).agg(F.count(F.lit(1)).alias("n"), *rollup.valid_wind_counts())
+        daily = rollup.keep_fillable(hourly).groupBy("turbine_id", utc_date("hour").alias("day")).agg(
             F.sum("n").alias("readings"), F.count(F.lit(1)).alias("hours_present")
         )
         span = daily.groupBy("turbine_id").agg(
@@ -362,7 +379,7 @@ def missing_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def turbine_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine-period scored against the fleet of its period."""
     with session_zone(spark, "UTC"):
-        return scored_frame(spark, data_dir)
+        return published(spark, scored_frame(spark, data_dir), "anomalies", "period_date")
 
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:

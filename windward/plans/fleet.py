@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from windward.functions.time import parse_event_time, utc_date, utc_day_start
 from windward.functions.values import finite_non_negative, trim_spaces
-from windward.operators import audit, curves, peers, quality, registry
-from windward.plans.core import cleaned_frame, summary_frame
+from windward.operators import audit, curves, peers, quality, registry, rollup
+from windward.plans.core import cleaned_frame, summary_frame, valued_frame
 from windward.plans.workspace import run_folder, session_zone
 from windward.sinks.partitions import stage
 from windward.sources import tables
@@ -61,10 +61,11 @@ def unregistered_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean power per turbine as a share of its rated power then."""
     with session_zone(spark, "UTC"):
-        cleaned = cleaned_frame(spark, data_dir)
-        daily = cleaned.groupBy("turbine_id", utc_date("event_ts").alias("day")).agg(
-            F.avg("power_output_mw").alias("avg_power_mw")
+        valued = valued_frame(spark, data_dir)
+        daily = valued.groupBy("turbine_id", utc_date("event_ts").alias("day")).agg(
+            F.avg("power_output_mw").alias("avg_power_mw"), *rollup.valid_wind_counts()
         )
+        daily = rollup.keep_fillable(daily)
         daily = daily.withColumn("_day_start", utc_day_start("day"))
         rated = registry.as_of(
             daily,
@@ -383,11 +384,15 @@ def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of finite power per turbine and
     UTC day, from mergeable sketches (cheap for a high-rate turbine)."""
     with session_zone(spark, "UTC"):
-        cleaned = cleaned_frame(spark, data_dir).where(finite_non_negative("power_output_mw"))
-        q = F.percentile_approx("power_output_mw", [0.5, 0.9], 10000)
-        per = cleaned.groupBy("turbine_id", utc_date("event_ts").alias("day")).agg(
-            F.count(F.lit(1)).alias("readings"), q.alias("_q")
-        )
+        finite = F.when(finite_non_negative("power_output_mw"), F.col("power_output_mw"))
+        per = valued_frame(spark, data_dir).groupBy(
+            "turbine_id", utc_date("event_ts").alias("day")
+        ).agg(
+            F.count(finite).alias("readings"),
+            F.percentile_approx(finite, [0.5, 0.9], 10000).alias("_q"),
+            *rollup.valid_wind_counts(),
+        )
+        per = rollup.keep_fillable(per).where("readings > 0")
         return per.select(
             "turbine_id",
             "day",
@@ -398,7 +403,7 @@ def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Readings before this instant train the learned power curve; later ones test it.
-CURVE_TRAIN_END = dt.datetime(2026, 3, 1)
+CURVE_TRAIN_END = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def _capped_curve_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,8 +453,10 @@ def learned_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         return per.select(
             "model_code",
             "test_rows",
-            F.sqrt(F.greatest(F.col("_eb"), F.lit(0.0)) / n).alias("baseline_rmse_mw"),
-            F.sqrt(F.greatest(F.col("_ec"), F.lit(0.0)) / n).alias("rmse_mw"),
+            *(
+                F.when(F.col(e).isNotNull(), F.sqrt(F.greatest(F.col(e), F.lit(0.0)) / n)).alias(name)
+                for e, name in (("_eb", "baseline_rmse_mw"), ("_ec", "rmse_mw"))
+            ),
         )
 
 
@@ -479,13 +486,13 @@ def power_residual_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbine-days whose output falls well short of the model's learned curve.
 
     The curve is the model's mean power per 0.5 m/s bin over the plausible
-    cleaned readings of the whole fleet; a day's expected power is the
+    readings of the whole fleet with a measured, not a filled, wind speed; a day's expected power is the
     curve value of each of its readings, averaged. Days delivering less
     than 70% of that, with at least 6 readings and an expectation of at
     least 0.1 MW, are flagged.
     """
     with session_zone(spark, "UTC"):
-        rows = _plausible_cleaned(spark, data_dir)
+        rows = _capped_curve_inputs(spark, data_dir)
         partials = curves.binned_partials(
             rows, [utc_date("event_ts").alias("day"), "model_code"]
         )

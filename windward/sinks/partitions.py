@@ -22,7 +22,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -44,5 +46,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
+def clear_partitions(spark: SparkSession, path: str, partition: str, schema: StructType, values) -> None:
+    """Replace partitions of ``path`` by empty ones.
+
+    Dynamic overwrite leaves partitions alone that the new data lacks, so a
+    rewrite that takes the last row of one has to name it here.
+    """
+    fields = [f for f in schema if f.name != partition]
+    for value in values:
+        spark.createDataFrame([], StructType(fields)).write.mode("overwrite").parquet(
+            f"{path}/{partition}={value}"
+        )
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
