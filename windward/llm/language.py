@@ -16,6 +16,8 @@ first in the alphabet.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import regex
@@ -45,8 +47,8 @@ class LanguageModel:
         self.words = self._frequencies(words)
         by_length = {n: [g for g in grams if len(g[0]) == n] for n in range(1, LONGEST_GRAM + 1)}
         self.grams = {n: self._frequencies(rows) for n, rows in by_length.items()}
-        self._index: dict[str, int] = {}
-        self._rows: list[np.ndarray] = []
+        self._row: dict[str, int] = {}
+        self._scores = np.empty((0, len(self.languages)))
 
     def _frequencies(self, rows: list[tuple]) -> dict[str, np.ndarray]:
         at = {language: i for i, language in enumerate(self.languages)}
@@ -65,21 +67,22 @@ class LanguageModel:
             grams = (marked[i : i + n] for i in range(len(marked) - n + 1))
             found = [self.grams[n][g] for g in grams if g in self.grams[n]]
             if found:
-                return np.mean(found, axis=0)
+                return sum(found) / len(found)
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = find_words(text.lower()) if text else []
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(self._rows) > MEMO_WORDS:
-            self._index, self._rows = {}, []
-        for word in set(words).difference(self._index):
-            self._index[word] = len(self._rows)
-            self._rows.append(self.word_scores(word))
-        counts = np.bincount([self._index[w] for w in words], minlength=0)
-        seen = np.flatnonzero(counts)
-        total = counts[seen] @ np.array([self._rows[i] for i in seen])
+        counts = Counter(words)
+        if len(self._row) + len(counts) > len(self._scores):
+            self._row = {}
+            self._scores = np.empty((max(MEMO_WORDS, len(counts)), len(self.languages)))
+        for word in [w for w in counts if w not in self._row]:
+            self._scores[len(self._row)] = self.word_scores(word)
+            self._row[word] = len(self._row)
+        rows = np.fromiter(map(self._row.__getitem__, counts), np.int64, len(counts))
+        total = np.fromiter(counts.values(), float, len(counts)) @ self._scores[rows]
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
