@@ -26,7 +26,7 @@ the one with the smallest id.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -155,58 +155,80 @@ def forest(similarity: np.ndarray, least: float) -> list[tuple[int, int]]:
             pairs.append((int(link[at]), at))
 
 
-def likely_pairs(members: DataFrame, least: float, every: bool) -> DataFrame:
-    """Pairs ``a`` < ``b`` whose sketches agree in a share of ``least`` or more.
+def spanning_pairs(group: dict[str, np.ndarray], least: float) -> Iterator[tuple[int, int]]:
+    """A spanning forest of the likely pairs of one group."""
+    ids, sketches = group["id"], group["sketch"]
+    similarity = np.stack([(sketches == own).mean(axis=1) for own in sketches])
+    for i, j in forest(similarity, least):
+        yield ids[i], ids[j]
 
-    ``members`` has ``path``, ``part``, ``id``, ``component`` and ``sketch``; a
-    group is a part of a node. With ``every``, all pairs of different
-    components come back, else a spanning forest for each group.
+
+def pairs_across(group: dict[str, np.ndarray], least: float) -> Iterator[tuple[int, int]]:
+    """All likely pairs of different components in one group.
+
+    Guests stand last and visit every part of their node. A guest looks for other
+    guests in its own part only, and a pair that meets in several nodes counts in
+    the first, so that every pair comes up once.
+    """
+    ids, sketches, component = group["id"], group["sketch"], group["component"]
+    nodes, here = group["nodes"], group["path"][0]
+    residents = len(ids) - np.count_nonzero(group["guest"])
+    for i in np.flatnonzero(group["at_home"]):
+        rest = max(i + 1, residents)
+        near = (sketches[rest:] == sketches[i]).mean(axis=1) >= least
+        near &= component[rest:] != component[i]
+        for j in np.flatnonzero(near) + rest:
+            if min(nodes[i] & nodes[j]) == here:
+                yield ids[i], ids[j]
+
+
+def as_numpy(name: str, values: pa.Array) -> np.ndarray:
+    if name == "sketch":
+        return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(-1, WIDTH)
+    if name == "nodes":
+        return np.fromiter(map(frozenset, values.to_pylist()), object, len(values))
+    return values.to_numpy(zero_copy_only=False)
+
+
+def likely_pairs(members: DataFrame, find: Callable, least: float, order: list[str]) -> DataFrame:
+    """Pairs ``a`` < ``b`` that ``find`` yields from each group of ``members``.
+
+    A group is a ``part`` of a node, named by its ``path``; its rows come in the
+    given order. Sketches of likely pairs agree in a share of ``least`` or more.
     """
 
-    def compare(groups: np.ndarray, ids: np.ndarray, parts: np.ndarray, tokens: np.ndarray):
-        starts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]).any(axis=1)])
-        for start, end in zip(starts, np.r_[starts[1:], len(groups)]):
-            if end - start < 2:
-                continue
-            own, own_ids = tokens[start:end], ids[start:end]
-            if not every:
-                similarity = np.stack([(own == row).mean(axis=1) for row in own])
-                for i, j in forest(similarity, least):
-                    yield min(own_ids[i], own_ids[j]), max(own_ids[i], own_ids[j])
-                continue
-            for i in range(len(own) - 1):
-                near = (own[i + 1 :] == own[i]).mean(axis=1) >= least
-                near &= parts[start + i + 1 : end] != parts[start + i]
-                for j in np.flatnonzero(near) + i + 1:
-                    yield min(own_ids[i], own_ids[j]), max(own_ids[i], own_ids[j])
+    def pairs(rows: dict[str, np.ndarray], end: int) -> pa.RecordBatch:
+        path, part = rows["path"][:end], rows["part"][:end]
+        new = np.flatnonzero((path[1:] != path[:-1]) | (part[1:] != part[:-1])) + 1
+        bounds = [0, *new.tolist(), end]
+        found = [
+            pair
+            for start, stop in zip(bounds, bounds[1:])
+            if stop - start > 1
+            for pair in find({name: x[start:stop] for name, x in rows.items()}, least)
+        ]
+        ordered = np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in ordered.T.copy()], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last group of a batch may go on in the next
+        rows = None  # the last group of a batch may go on in the next
         for batch in batches:
-            numbers = [batch.column(c).to_numpy() for c in ("path", "part", "id", "component")]
-            tokens = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8)
-            rows = [np.stack(numbers[:2], axis=1), *numbers[2:], tokens.reshape(-1, WIDTH)]
-            if held is not None:
-                rows = [np.concatenate(x) for x in zip(held, rows)]
-            if not len(rows[0]):
+            if not batch.num_rows:
                 continue
-            last = np.flatnonzero((rows[0] != rows[0][-1]).any(axis=1))
-            cut = last[-1] + 1 if len(last) else 0
-            held = [x[cut:] for x in rows]
-            yield as_pairs(compare(*(x[:cut] for x in rows)))
-        if held is not None:
-            yield as_pairs(compare(*held))
-
-    def as_pairs(found) -> pa.RecordBatch:
-        pairs = np.array(list(found), np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            more = {name: as_numpy(name, batch.column(name)) for name in batch.schema.names}
+            rows = {k: np.concatenate([rows[k], x]) for k, x in more.items()} if rows else more
+            path, part = rows["path"], rows["part"]
+            whole = np.flatnonzero((path != path[-1]) | (part != part[-1]))
+            if len(whole):
+                yield pairs(rows, whole[-1] + 1)
+                rows = {name: x[whole[-1] + 1 :] for name, x in rows.items()}
+        if rows:
+            yield pairs(rows, len(rows["path"]))
 
     return (
-        members.select("path", "part", "id", "component", "sketch")
-        .repartition("path", "part")
-        .sortWithinPartitions("path", "part", "id")
+        members.repartition("path", "part")
+        .sortWithinPartitions("path", "part", *order)
         .mapInArrow(run, "a long, b long")
-        .distinct()
     )
 
 
@@ -262,17 +284,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     dealt = leaves.select(
         "id",
         "path",
-        F.col("id").alias("component"),
         F.explode(F.when(shared, F.sequence(F.lit(0), parts - 1)).otherwise(own_part)).alias("part"),
     )
-    pairs = stage(likely_pairs(dealt.join(sketches, "id"), least, every=False), folder, "pairs")
+    pairs = likely_pairs(dealt.join(sketches, "id"), spanning_pairs, least, ["id"])
+    pairs = stage(pairs.distinct(), folder, "pairs")
     tested = stage(confirm(pairs, docs, words, percent), folder, "tested")
     links = tested.filter("linked")
     found = stage(connected_components(links), folder, "components")
 
     rest = unsettled(leaves, tested, found, folder)
-    more = likely_pairs(rest.join(sketches, "id"), least, every=True).join(pairs, ["a", "b"], "left_anti")
-    more = stage(more, folder, "pairs")
+    more = likely_pairs(rest.join(sketches, "id"), pairs_across, least, ["guest", "id"])
+    more = stage(more.join(pairs, ["a", "b"], "left_anti"), folder, "pairs")
     if not more.isEmpty():
         late = stage(confirm(more, docs, words, percent), folder, "tested").filter("linked")
         links = links.unionByName(late)
@@ -290,9 +312,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def unsettled(leaves: DataFrame, tested: DataFrame, found: DataFrame, folder: str) -> DataFrame:
     """Members of nodes in which a pair may have been passed over.
 
-    These are nodes with a pair that failed and is not connected otherwise, and families that were dealt out,
-    as far as they hold several components. The largest component of a node is
-    dealt over parts; the other members go to all of them.
+    These are nodes with a pair that failed and is not connected otherwise, and
+    families that were dealt out, as far as they hold several components. The
+    largest component of a node is dealt over parts; the other members are guests
+    in all of them, and at home in one. ``nodes`` lists all such nodes of a member.
     """
     component_a, component_b = (
         found.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"
@@ -320,11 +343,24 @@ def unsettled(leaves: DataFrame, tested: DataFrame, found: DataFrame, folder: st
         .agg(F.max_by("component", "count").alias("main"), F.max("count").alias("n"), F.count("*").alias("kinds"))
         .filter("kinds > 1")
     )
+    mixed = placed.join(main, "path")
+    nodes = mixed.groupBy("id").agg(F.collect_list("path").alias("nodes"))
     parts = F.ceil(F.col("n") / NODE_SIZE).cast("int")
-    part = F.when(
-        F.col("component") == F.col("main"), F.array(F.pmod(F.xxhash64("id"), parts).cast("int"))
-    ).otherwise(F.sequence(F.lit(0), parts - 1))
-    return placed.join(main, "path").select("id", "path", "component", F.explode(part).alias("part"))
+    dealt = mixed.select(
+        "path",
+        "id",
+        "component",
+        (F.col("component") != F.col("main")).alias("guest"),
+        F.pmod(F.xxhash64("id"), parts).cast("int").alias("home"),
+        parts.alias("parts"),
+    )
+    part = F.when(F.col("guest"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("home"))
+    return (
+        dealt.withColumn("part", F.explode(part))
+        .withColumn("at_home", F.col("part") == F.col("home"))
+        .drop("home", "parts")
+        .join(nodes, "id")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
