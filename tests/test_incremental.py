@@ -182,3 +182,12 @@ def test_late_summary_update_equals_full_rebuild(spark, data_root, scratch):
     cols = ["turbine_id", "period_start", "reading_count", "min_power_mw", "max_power_mw"]
     assert stored.select(*cols).exceptAll(rebuilt.select(*cols)).count() == 0
     assert rebuilt.select(*cols).exceptAll(stored.select(*cols)).count() == 0
+
+
+def test_date_without_fillable_turbines_loses_its_stored_scores(spark, scratch):
+    tables = FleetTables(os.path.join(scratch, "fleet"))
+    tables.apply(raw(spark, [("2026-01-01T00:00:00Z", "T01", 8.0, 90.0, 2.0)]), 0)
+    assert tables.current_anomalies(spark).count() == 1
+    # the copy with the lower power wins, and it has no wind values
+    tables.apply(raw(spark, [("2026-01-01T00:00:00Z", "T01", None, None, 1.0)]), 1)
+    assert tables.current_anomalies(spark).count() == 0
