@@ -45,6 +45,7 @@ CASES = [
     ("site_baseline_anomalies", fleet.site_baseline_anomalies, core_sql.SITE_BASELINE_SQL, None),
     ("model_baseline_anomalies", fleet.model_baseline_anomalies, core_sql.MODEL_BASELINE_SQL, None),
     ("capacity_factor", fleet.capacity_factor, core_sql.CAPACITY_FACTORS_SQL, None),
+    ("monthly_site_production", fleet.monthly_site_production, core_sql.MONTHLY_SITE_PRODUCTION_SQL, None),
     ("silent_turbines", fleet.silent_turbines, core_sql.SILENT_TURBINES_SQL, None),
     ("missing_readings_report", core.missing_readings_report, core_sql.MISSING_HOURS_SQL, None),
     ("consecutive_anomaly_runs", core.consecutive_anomaly_runs, core_sql.ANOMALY_RUNS_SQL, None),

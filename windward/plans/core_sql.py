@@ -533,6 +533,39 @@ SELECT turbine_id, day, avg_power_mw, rated_power_mw, avg_power_mw / rated_power
 FROM rated WHERE rated_power_mw > 0"""
 )
 
+MONTHLY_SITE_PRODUCTION_SQL = f"""
+WITH {_PARSE.strip()},
+{_LATEST_REGISTRY.strip()},
+rated AS (
+    SELECT l.turbine_id, l.site_code, coalesce(l.rated_power_mw, m.rated_power_mw) AS rated
+    FROM latest l LEFT JOIN turbine_models m USING (model_code)
+),
+instants AS (
+    SELECT t.turbine_id, t.site_code, t.rated, p.event_ts, min(p.power_output) AS power
+    FROM parsed p JOIN rated t ON trim(p.turbine_id, ' ') = t.turbine_id
+    WHERE t.rated > 0 AND p.event_ts IS NOT NULL AND p.power_output BETWEEN 0 AND 2 * t.rated
+    GROUP BY ALL
+),
+hourly AS (
+    SELECT turbine_id, site_code, rated, date_trunc('hour', event_ts) AS hour, avg(power) AS mwh
+    FROM instants GROUP BY ALL
+),
+loads AS (SELECT site_code, hour, avg(mwh / rated) AS load FROM hourly GROUP BY ALL),
+fleet AS (SELECT DISTINCT turbine_id, site_code, rated, date_trunc('month', hour) AS month FROM hourly),
+slots AS (
+    SELECT *, unnest(generate_series(month::TIMESTAMP, month::TIMESTAMP + INTERVAL 1 MONTH - INTERVAL 1 HOUR,
+                                     INTERVAL 1 HOUR)) AS hour
+    FROM fleet
+)
+SELECT s.site_code, CAST(s.month AS DATE) AS month, count(DISTINCT s.turbine_id) AS turbines,
+    sum(h.mwh) AS measured_mwh,
+    count(*) FILTER (WHERE h.mwh IS NULL) AS missing_hours,
+    coalesce(sum(s.rated * coalesce(l.load, 0)) FILTER (WHERE h.mwh IS NULL), 0) AS estimated_mwh
+FROM slots s
+LEFT JOIN hourly h ON h.turbine_id = s.turbine_id AND h.hour = s.hour
+LEFT JOIN loads l ON l.site_code IS NOT DISTINCT FROM s.site_code AND l.hour = s.hour
+GROUP BY s.site_code, s.month"""
+
 SILENT_TURBINES_SQL = (
     _CLEAN
     + f""",

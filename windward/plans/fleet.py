@@ -90,6 +90,70 @@ def capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def monthly_site_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per site and month, with an estimate for hours without readings.
+
+    A missing turbine-hour counts as the turbine's rated power times the mean
+    load of the site's other turbines in that hour. All missing turbines of an
+    hour share that load, so their rated powers are summed and no row is made
+    for a missing hour.
+    """
+    with session_zone(spark, "UTC"):
+        root = run_folder(spark, "site-production")
+        catalogue = tables.models(spark, data_dir).select(
+            "model_code", F.col("rated_power_mw").alias("model_rated")
+        )
+        rated = _latest(spark, data_dir).join(catalogue, "model_code", "left").select(
+            "turbine_id", "site_code", F.coalesce("rated_power_mw", "model_rated").alias("rated")
+        )
+        rated = stage(rated.where("rated > 0"), root, "rated")
+        readings = quality.keep_valid_keys(quality.parse_keys(tables.raw_readings(spark, data_dir)))
+        hourly = (
+            readings.join(quality.broadcast_if_bounded(rated), "turbine_id")
+            .where(F.col("power_output_mw").between(0, 2 * F.col("rated")))
+            .groupBy("turbine_id", "site_code", "rated", "event_ts")
+            .agg(F.min("power_output_mw").alias("power"))
+            .groupBy("turbine_id", "site_code", "rated", F.date_trunc("hour", "event_ts").alias("hour"))
+            .agg(F.avg("power").alias("mwh"))
+            .withColumn("month", F.trunc("hour", "month"))
+        )
+        hourly = stage(hourly, root, "hourly")
+        fleet = (
+            hourly.select("turbine_id", "site_code", "rated", "month")
+            .distinct()
+            .groupBy(F.col("site_code").alias("site"), F.col("month").alias("in_month"))
+            .agg(F.count("*").alias("turbines"), F.sum("rated").alias("fleet_rated"))
+        )
+        loads = hourly.groupBy("site_code", "month", "hour").agg(
+            F.count("*").alias("present"),
+            F.sum("mwh").alias("mwh"),
+            F.sum("rated").alias("present_rated"),
+            F.avg(F.col("mwh") / F.col("rated")).alias("load"),
+        )
+        same = F.col("site_code").eqNullSafe(F.col("site")) & (F.col("month") == F.col("in_month"))
+        absent = F.when(
+            F.col("present") < F.col("turbines"), F.col("fleet_rated") - F.col("present_rated")
+        ).otherwise(0.0)
+        hours = F.dayofmonth(F.last_day("month")) * 24
+        return (
+            loads.join(fleet, same)
+            .groupBy("site_code", "month", "turbines")
+            .agg(
+                F.sum("mwh").alias("measured_mwh"),
+                F.sum("present").alias("present"),
+                F.sum(absent * F.col("load")).alias("estimated_mwh"),
+            )
+            .select(
+                "site_code",
+                "month",
+                "turbines",
+                "measured_mwh",
+                (F.col("turbines") * hours - F.col("present")).alias("missing_hours"),
+                "estimated_mwh",
+            )
+        )
+
+
 def _turbine_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbine to model from the latest registry row; turbines without a
     model are left out."""
