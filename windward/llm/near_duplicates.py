@@ -191,9 +191,9 @@ def as_numpy(name: str, values: pa.Array) -> np.ndarray:
 
 
 def likely_pairs(members: DataFrame, find: Callable, least: float, order: list[str]) -> DataFrame:
-    """Pairs ``a`` < ``b`` that ``find`` yields from each group of ``members``.
+    """Pairs ``a`` < ``b`` that ``find`` yields from each group, and their ``path``.
 
-    A group is a ``part`` of a node, named by its ``path``; its rows come in the
+    A group of ``members`` is a ``part`` of a node, named by its ``path``; its rows come in the
     given order. Sketches of likely pairs agree in a share of ``least`` or more.
     """
 
@@ -202,13 +202,13 @@ def likely_pairs(members: DataFrame, find: Callable, least: float, order: list[s
         new = np.flatnonzero((path[1:] != path[:-1]) | (part[1:] != part[:-1])) + 1
         bounds = [0, *new.tolist(), end]
         found = [
-            pair
+            (min(pair), max(pair), path[start])
             for start, stop in zip(bounds, bounds[1:])
             if stop - start > 1
             for pair in find({name: x[start:stop] for name, x in rows.items()}, least)
         ]
-        ordered = np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in ordered.T.copy()], ["a", "b"])
+        columns = np.array(found, np.int64).reshape(-1, 3).T
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "path"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = None  # the last group of a batch may go on in the next
@@ -228,7 +228,7 @@ def likely_pairs(members: DataFrame, find: Callable, least: float, order: list[s
     return (
         members.repartition("path", "part")
         .sortWithinPartitions("path", "part", *order)
-        .mapInArrow(run, "a long, b long")
+        .mapInArrow(run, "a long, b long, path long")
     )
 
 
@@ -287,14 +287,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.explode(F.when(shared, F.sequence(F.lit(0), parts - 1)).otherwise(own_part)).alias("part"),
     )
     pairs = likely_pairs(dealt.join(sketches, "id"), spanning_pairs, least, ["id"])
-    pairs = stage(pairs.distinct(), folder, "pairs")
-    tested = stage(confirm(pairs, docs, words, percent), folder, "tested")
+    pairs = stage(pairs, folder, "pairs")
+    tested = stage(confirm(pairs.select("a", "b").distinct(), docs, words, percent), folder, "tested")
     links = tested.filter("linked")
     found = stage(connected_components(links), folder, "components")
 
-    rest = unsettled(leaves, tested, found, folder)
+    rest = unsettled(leaves, pairs, tested, found, folder)
     more = likely_pairs(rest.join(sketches, "id"), pairs_across, least, ["guest", "id"])
-    more = stage(more.join(pairs, ["a", "b"], "left_anti"), folder, "pairs")
+    more = stage(more.drop("path").join(pairs, ["a", "b"], "left_anti"), folder, "pairs")
     if not more.isEmpty():
         late = stage(confirm(more, docs, words, percent), folder, "tested").filter("linked")
         links = links.unionByName(late)
@@ -309,10 +309,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def unsettled(leaves: DataFrame, tested: DataFrame, found: DataFrame, folder: str) -> DataFrame:
+def unsettled(
+    leaves: DataFrame, pairs: DataFrame, tested: DataFrame, found: DataFrame, folder: str
+) -> DataFrame:
     """Members of nodes in which a pair may have been passed over.
 
-    These are nodes with a pair that failed and is not connected otherwise, and
+    These are nodes that gave a pair that failed and is not connected otherwise, and
     families that were dealt out, as far as they hold several components. The
     largest component of a node is dealt over parts; the other members are guests
     in all of them, and at home in one. ``nodes`` lists all such nodes of a member.
@@ -327,8 +329,7 @@ def unsettled(leaves: DataFrame, tested: DataFrame, found: DataFrame, folder: st
         .filter(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
         .select("a", "b")
     )
-    a, b = (leaves.select(F.col("id").alias(x), "path") for x in "ab")
-    doubtful = failed.join(a, "a").join(b, ["b", "path"]).select("path")
+    doubtful = pairs.join(failed, ["a", "b"], "left_semi").select("path")
     doubtful = doubtful.unionByName(leaves.filter(F.col("n") > NODE_SIZE).select("path")).distinct()
     placed = stage(
         leaves.join(doubtful, "path")
