@@ -159,10 +159,13 @@ def test_file_ingest_batches_skip_redeliveries(spark, scratch):
         F.lit(1.0).alias("wind_direction"),
         F.lit(1.0).alias("power_output"),
     )
-    ingest = FileIngest(os.path.join(scratch, "ingest"), readings)
+    landed = os.path.join(scratch, "readings")
+    readings.where("source_file = 'f1'").write.parquet(landed)
+    ingest = FileIngest(os.path.join(scratch, "ingest"), landed)
     b0 = _deliveries(spark, [("f1", dt.datetime(2026, 1, 2)), ("f1", dt.datetime(2026, 1, 1))])
     b1 = _deliveries(spark, [("f1", dt.datetime(2026, 1, 5)), ("f2", dt.datetime(2026, 1, 5))])
     ingest.apply(b0, 0)
+    readings.where("source_file = 'f2'").write.mode("append").parquet(landed)  # lands while the stream runs
     ingest.apply(b1, 1)
     ingest.apply(b1, 1)  # replay after a failure
     got = sorted((r.source_file, r.line_number, r.landed_at) for r in ingest.stored_lines(spark).collect())
