@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from windward.llm import near_duplicates as module
 from windward.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 
@@ -44,3 +47,27 @@ def test_empty_table_and_clashing_columns(spark):
     assert near_duplicates(spark.createDataFrame([], schema)).collect() == []
     docs = spark.createDataFrame([(1, "a b", "p", 1, "c"), (2, "a b", "q", 2, "c")], schema)
     assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(1, "a b", "p", 1, "c")]
+
+
+@pytest.mark.parametrize("shared", [60, 200])
+def test_texts_with_a_common_template_are_compared_in_small_groups(spark, monkeypatch, shared):
+    rng = random.Random(7)
+    template = [f"t{i}" for i in range(shared)]
+    texts = []
+    for i in range(150):
+        own = [f"{i}x{j}" for j in range(60)]
+        texts.append(" ".join(template + own))
+        if i % 7 == 0:
+            texts.append(" ".join(template + own[:-2] + ["edited", "end"]))
+    rows = list(enumerate(texts))
+    largest = []
+
+    def watched(members, *args, likely_pairs=module.likely_pairs):
+        largest.append(max((r["count"] for r in members.groupBy("path", "part").count().collect()), default=0))
+        return likely_pairs(members, *args)
+
+    monkeypatch.setattr(module, "NODE_SIZE", 15)
+    monkeypatch.setattr(module, "likely_pairs", watched)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 4, 80)
+    assert max(largest) < 4 * module.NODE_SIZE

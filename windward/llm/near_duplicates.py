@@ -15,7 +15,9 @@ all ``TREES`` together one in several thousand.
 What a node yields is a spanning forest of its likely pairs, not all of them;
 each pair is then confirmed on the full shingle sets. Where a pair fails, or a
 family was dealt out, the remaining pairs between documents that are not yet
-connected are tested too. Documents with equal sets are one class from the
+connected are tested too. A node in which many are not connected, such as texts
+that share a template, branches again for this; what tokens cannot divide is
+compared block by block, spread over tasks. Documents with equal sets are one class from the
 start and take part once, so exact copies cost nothing.
 
 Defined results: NULL, empty and blank texts have no shingles and are linked
@@ -47,6 +49,11 @@ TREES, BRANCHES = 3, 2
 NODE_SIZE, SHARED = 200, 24
 #: A child with this share of its parent is a family of near copies.
 FAMILY = 0.75
+#: A node branches again if its unconnected members are less alike than this on
+#: average. Above 1 / BRANCHES, the children would have more pairs than the node.
+DIVISIBLE = 0.4
+#: Members, about, from which this average is estimated.
+SAMPLE = 256
 #: How far below the threshold a sketch may estimate a true link: 3.2 standard
 #: deviations of the estimate at a similarity of 0.8.
 SLACK = 0.057
@@ -166,9 +173,9 @@ def spanning_pairs(group: dict[str, np.ndarray], least: float) -> Iterator[tuple
 def pairs_across(group: dict[str, np.ndarray], least: float) -> Iterator[tuple[int, int]]:
     """All likely pairs of different components in one group.
 
-    Guests stand last and visit every part of their node. A guest looks for other
-    guests in its own part only, and a pair that meets in several nodes counts in
-    the first, so that every pair comes up once.
+    Guests stand last; all others are compared with each of them. A guest looks for
+    other guests where it is at home only, and a pair that meets in several nodes
+    counts in the first, so that every pair comes up once.
     """
     ids, sketches, component = group["id"], group["sketch"], group["component"]
     nodes, here = group["nodes"], group["path"][0]
@@ -292,7 +299,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = tested.filter("linked")
     found = stage(connected_components(links), folder, "components")
 
-    rest = unsettled(leaves, pairs, tested, found, folder)
+    rest = unsettled(leaves, pairs, tested, found, sets.select("id", "tokens"), folder)
     more = likely_pairs(rest.join(sketches, "id"), pairs_across, least, ["guest", "id"])
     more = stage(more.drop("path").join(pairs, ["a", "b"], "left_anti"), folder, "pairs")
     if not more.isEmpty():
@@ -310,14 +317,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def unsettled(
-    leaves: DataFrame, pairs: DataFrame, tested: DataFrame, found: DataFrame, folder: str
+    leaves: DataFrame,
+    pairs: DataFrame,
+    tested: DataFrame,
+    found: DataFrame,
+    tokens: DataFrame,
+    folder: str,
 ) -> DataFrame:
-    """Members of nodes in which a pair may have been passed over.
+    """Members of nodes in which a pair may have been passed over, dealt into parts.
 
     These are nodes that gave a pair that failed and is not connected otherwise, and
-    families that were dealt out, as far as they hold several components. The
-    largest component of a node is dealt over parts; the other members are guests
-    in all of them, and at home in one. ``nodes`` lists all such nodes of a member.
+    families that were dealt out, as far as they hold several components. ``nodes``
+    lists all such nodes of a member.
     """
     component_a, component_b = (
         found.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"
@@ -338,30 +349,104 @@ def unsettled(
         folder,
         "doubtful",
     )
-    sizes = placed.groupBy("path", "component").count()
-    main = (
-        sizes.groupBy("path")
-        .agg(F.max_by("component", "count").alias("main"), F.max("count").alias("n"), F.count("*").alias("kinds"))
-        .filter("kinds > 1")
-    )
-    mixed = placed.join(main, "path")
+    mixed = divide(placed, tokens, folder)
     nodes = mixed.groupBy("id").agg(F.collect_list("path").alias("nodes"))
-    parts = F.ceil(F.col("n") / NODE_SIZE).cast("int")
-    dealt = mixed.select(
-        "path",
-        "id",
-        "component",
-        (F.col("component") != F.col("main")).alias("guest"),
-        F.pmod(F.xxhash64("id"), parts).cast("int").alias("home"),
-        parts.alias("parts"),
+    return deal_blocks(mixed).join(nodes, "id")
+
+
+def divide(placed: DataFrame, tokens: DataFrame, folder: str) -> DataFrame:
+    """``placed`` in nodes with few guests, or with guests that tokens cannot divide.
+
+    The guests of a node are its members outside its largest component, ``main``.
+    ``n`` is the size of that component and ``guests`` their number. Nodes with one
+    component are left out.
+    """
+    settled = []
+    while True:
+        sizes = placed.groupBy("path", "component").count()
+        main = (
+            sizes.groupBy("path")
+            .agg(
+                F.max_by("component", F.struct("count", "component")).alias("main"),
+                F.max("count").alias("n"),
+                (F.sum("count") - F.max("count")).alias("guests"),
+            )
+            .filter("guests > 0")
+        )
+        mixed = stage(placed.join(main, "path"), folder, "mixed")
+        crowded = mixed.filter(F.col("guests") > NODE_SIZE)
+        if crowded.isEmpty():
+            settled.append(mixed)
+            break
+        divisible = stage(divisible_nodes(crowded, tokens), folder, "divisible")
+        settled.append(mixed.join(divisible, "path", "left_anti"))
+        placed = stage(
+            crowded.join(divisible, "path", "left_semi")
+            .join(tokens, "id")
+            .select("id", "component", F.explode(child_nodes(F.col("path"), F.col("tokens"))).alias("path"))
+            .distinct(),
+            folder,
+            "children",
+        )
+    found = settled[0]
+    for more in settled[1:]:
+        found = found.unionByName(more)
+    return found
+
+
+def divisible_nodes(crowded: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``path`` of the nodes whose guests have few tokens in common, by a sample of them."""
+    drawn = F.pmod(F.xxhash64("id", "path"), F.col("guests")) < SAMPLE
+    shuffled = F.sort_array(F.collect_list(F.struct(F.xxhash64("id").alias("hash"), "tokens")))
+    sampled = (
+        crowded.filter((F.col("component") != F.col("main")) & drawn)
+        .join(tokens, "id")
+        .groupBy("path")
+        .agg(shuffled.tokens.alias("drawn"))
+        .filter(F.size("drawn") > 1)
     )
-    part = F.when(F.col("guest"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("home"))
-    return (
-        dealt.withColumn("part", F.explode(part))
-        .withColumn("at_home", F.col("part") == F.col("home"))
-        .drop("home", "parts")
-        .join(nodes, "id")
+
+    def agreeing(a: Column, b: Column) -> Column:
+        return sum(
+            (F.substring(a, i, 4) == F.substring(b, i, 4)).cast("int") for i in range(1, 4 * TOKENS, 4)
+        )
+
+    following = F.slice("drawn", F.lit(2), F.size("drawn") - 1)
+    pairs = F.zip_with(F.slice("drawn", F.lit(1), F.size("drawn") - 1), following, agreeing)
+    same = F.aggregate(pairs, F.lit(0), lambda total, n: total + n)
+    return sampled.filter(same < DIVISIBLE * TOKENS * (F.size("drawn") - 1)).select("path")
+
+
+def deal_blocks(mixed: DataFrame) -> DataFrame:
+    """The members of each node in parts of two blocks, so that all pairs with a guest meet.
+
+    The largest component and the guests are dealt into blocks of bounded size. A
+    part joins a block of guests with one of the largest component, or with a later
+    block of guests, whose members do not count as ``guest`` there. Pairs within a
+    block of guests are left to the part in which the first of them is ``at_home``.
+    """
+    blocks = F.ceil(F.col("n") / NODE_SIZE).cast("int")
+    guest_blocks = F.ceil(F.col("guests") / NODE_SIZE).cast("int")
+    hashed = F.xxhash64("id")
+    own = F.pmod(F.shiftright(hashed, 20), guest_blocks).cast("int")
+    home = F.pmod(hashed, blocks).cast("int")
+    each_guest_block = F.sequence(F.lit(0), guest_blocks - 1)
+
+    def part(first: Column, second: Column, guest: Column, at_home: Column) -> Column:
+        number = first.cast("long") * (blocks + guest_blocks) + second
+        return F.struct(number.alias("part"), guest.alias("guest"), at_home.alias("at_home"))
+
+    as_main = F.transform(each_guest_block, lambda g: part(g, home, F.lit(False), F.lit(True)))
+    with_main = F.transform(
+        F.sequence(F.lit(0), blocks - 1), lambda m: part(own, m, F.lit(True), m == home)
+    )
+    with_guests = F.transform(
+        F.filter(each_guest_block, lambda g: g != own),
+        lambda g: part(F.least(g, own), blocks + F.greatest(g, own), own < g, g < own),
     )
+    is_guest = F.col("component") != F.col("main")
+    parts = F.when(is_guest, F.concat(with_main, with_guests)).otherwise(as_main)
+    return mixed.select("path", "id", "component", F.inline(parts))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
