@@ -8,6 +8,9 @@ one stage only, and a stopped run leaves whole stages behind.
 
 from __future__ import annotations
 
+import re
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +39,27 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return mixing.in_mixed_order(docs)
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet, with ``position``: the place of each row as written.
+
+    Spark reads files back in another order than it wrote them. Their names and
+    the places of rows within them tell the first one.
+    """
+    rows = docs.select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    sizes = {r["_file"]: r["count"] for r in rows.groupBy("_file").count().collect()}
+    files = sorted(sizes, key=lambda name: (int(re.match(r"part-(\d+)", name)[1]), name))
+    starts = list(zip(files, accumulate((sizes[f] for f in files), initial=0)))
+    table = docs.sparkSession.createDataFrame(starts, "_file string, _start long")
+    placed = rows.join(F.broadcast(table), "_file")
+    return placed.select(*docs.columns, (F.col("_start") + F.col("_row")).alias("position"))
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in place of their texts."""
+    """The documents' token ids in place of their texts, and their ``position`` in the mixture."""
     tokenizer = Tokenizer(spark, vocabulary_path())
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text")).drop("text", "n_chars")
+    encoded = with_position(docs).withColumn("token_ids", tokenizer.encode("text")).drop("text", "n_chars")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
