@@ -26,3 +26,14 @@ def test_empty_table_and_overlaps(spark):
     assert span_digests(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     spans = [{"start": 0, "end": 4, "kind": "ip"}, {"start": 2, "end": 6, "kind": "card"}]
     assert mask("0123456789", spans) == "[IP][CARD]6789"
+
+
+def test_long_chains_of_patterns_are_followed_to_the_end(spark):
+    # Four known instances reveal a fifth in each of four patterns; those four are the next link.
+    known, docs = [f"{n}@mail.example.org" for n in "abcd"], []
+    for link in "pqrst":
+        new = [f"{link}{n}-77120" for n in "abcd"]
+        docs += [f"{link}{n} {k}" for n, own in zip("abcd", new) for k in [*known, own]]
+        known = new
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    assert all(len(r.spans) == 1 for r in find_personal_data(table).collect())

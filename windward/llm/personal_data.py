@@ -32,7 +32,6 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 #: A pattern is trusted with so many known instances and such a share of them.
 LEAST_KNOWN, LEAST_SHARE = 3, 0.8
-PASSES = 3
 
 _LOCAL_CHARS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -148,7 +147,10 @@ def describe_documents(docs: DataFrame) -> DataFrame:
 
 
 def learn_instances(mentions: DataFrame, folder: str) -> DataFrame:
-    """``instance`` and ``kind`` of unknown tokens that trusted patterns surround."""
+    """``instance`` and ``found``, the kind, of unknown tokens that trusted patterns surround.
+
+    Every pass but the last makes an instance known for good, so the passes end.
+    """
     graph = stage(
         mentions.select("kind", "instance", F.explode("patterns").alias("pattern"))
         .groupBy("pattern", "instance")
@@ -157,7 +159,7 @@ def learn_instances(mentions: DataFrame, folder: str) -> DataFrame:
         "graph",
     )
     learnt = None
-    for _ in range(PASSES):
+    while True:
         patterns = graph.groupBy("pattern").agg(
             F.count("kind").alias("known"), F.count("*").alias("all"), F.max("kind").alias("found")
         )
