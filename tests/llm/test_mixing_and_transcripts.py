@@ -1,15 +1,26 @@
-from windward.llm.mixing import BLOCK, in_mixed_order, mix_sources, schedule, slots_by_weight
+from itertools import islice
+
+import pytest
+
+from windward.llm.mixing import BLOCK, exact_shares, in_mixed_order, mix_sources, schedule
 from windward.llm.transcripts import fit_turn_model, format_transcripts
 
 
-def test_no_source_is_a_block_off_its_weight():
-    shares = slots_by_weight({"a": 5, "b": 3.3, None: 0.4, "d": 0.001, "off": 0})
-    period, taken = sum(shares.values()), dict.fromkeys(shares, 0)
-    for done, (source, _, slot) in enumerate(schedule(shares), 1):
-        assert slot == done - 1
+@pytest.mark.parametrize(
+    "weights", [{"a": 5, "b": 3.3, None: 0.4, "d": 0.001, "off": 0}, {"a": 1 / 3, "b": 2 / 3}, {"a": 1, "b": 0.0001}]
+)
+def test_no_source_is_a_block_off_its_weight(weights):
+    shares, total = exact_shares(weights), sum(weights.values())
+    taken = dict.fromkeys(shares, 0)
+    for done, (source, block) in enumerate(islice(schedule(shares, dict.fromkeys(shares, 10**6)), 30_000), 1):
+        assert block == taken[source]
         taken[source] += 1
-        assert all(abs(taken[s] - done * n / period) < 1 for s, n in shares.items())
-    assert taken == shares
+        assert all(abs(taken[s] - done * weights[s] / total) < 1 for s in shares)
+
+
+def test_a_source_that_ends_leaves_the_others_in_proportion():
+    order = [s for s, _ in schedule({"a": 1, "b": 1, "c": 2}, {"a": 100, "b": 0, "c": 10})]
+    assert order.count("a") == 100 and order.count("c") == 10 and set(order[20:]) == {"a"}
 
 
 def test_mixture_holds_every_document_once(spark):

@@ -6,9 +6,10 @@ earned, at (i + 1) / w; of all released blocks, the one due first takes the next
 slot. Under this schedule, known as Pfair, no source is ever a whole block
 ahead of its weight or behind it, as long as all sources last.
 
-Weights are rounded to slots of a period, so the schedule repeats. One period
-is planned on the driver, from the weights alone. Every document then computes
-its own slot from its place within its source.
+Weights are taken exactly, so no error adds up however long the mixture is. The
+order of the blocks is planned on the driver, from the weights and the sizes of
+the sources, and stored piece by piece. Every document then finds its slot by its
+place within its source.
 
 Nothing is dropped or repeated: where a source ends, the others go on in the
 same proportions. Within a source the order is by a hash of the id, which
@@ -22,45 +23,65 @@ others.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windward.plans.workspace import run_folder
 from windward.sinks.partitions import stage
 
-#: Documents in a block, and slots in a period (more with many sources).
-BLOCK, PERIOD = 64, 1_000
+#: Documents in a block, and blocks that are planned before they are stored.
+BLOCK, PIECE = 64, 1_000_000
 #: Documents of a source that are put in order together, about.
 CHUNK = 20_000
 
 
-def slots_by_weight(weights: Mapping[str | None, float]) -> dict[str | None, int]:
-    """Whole slots per period for each weight above 0, at least one each."""
-    positive = {s: w for s, w in weights.items() if w > 0}
-    period, total = max(PERIOD, 20 * len(positive)), sum(positive.values())
-    return {s: max(1, round(period * w / total)) for s, w in positive.items()}
+def exact_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
+    """Whole numbers in exactly the proportions of the weights above 0."""
+    exact = {s: Fraction(w) for s, w in weights.items() if w > 0}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    return {s: int(w * scale) for s, w in exact.items()}
 
 
-def schedule(shares: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """One period as (source, number of its block, slot)."""
-    period = sum(shares.values())
-    waiting = [(0, -(-period // n), i, s, 0) for i, (s, n) in enumerate(shares.items())]
+def schedule(
+    shares: Mapping[str | None, int], blocks: Mapping[str | None, int]
+) -> Iterator[tuple[str | None, int]]:
+    """Source and number of each block, in the order of the mixture."""
+    total = sum(shares.values())
+    waiting = [(0, -(-total // n), i, s, 0) for i, (s, n) in enumerate(shares.items()) if blocks[s]]
     heapq.heapify(waiting)
     due: list[tuple] = []
-    planned = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+    time = 0
+    while waiting or due:
+        if not due:  # only where a source has ended
+            time = max(time, waiting[0][0])
+        while waiting and waiting[0][0] <= time:
             _, deadline, i, source, block = heapq.heappop(waiting)
             heapq.heappush(due, (deadline, i, source, block))
         _, i, source, block = heapq.heappop(due)
-        planned.append((source, block, slot))
-        block, n = block + 1, shares[source]
-        if block < n:
-            release, deadline = block * period // n, -(-(block + 1) * period // n)
+        yield source, block
+        time, block, n = time + 1, block + 1, shares[source]
+        if block < blocks[source]:
+            release, deadline = block * total // n, -(-(block + 1) * total // n)
             heapq.heappush(waiting, (release, deadline, i, source, block))
-    return planned
+
+
+def stored_plan(
+    spark: SparkSession, shares: Mapping[str | None, int], blocks: Mapping[str | None, int]
+) -> DataFrame:
+    """The schedule as ``key``, ``block`` and ``slot``, with few of its rows in memory at a time."""
+    folder = run_folder(spark, "mixing")
+    plan = spark.createDataFrame([], "key string, block long, slot long")
+    steps = enumerate(schedule(shares, blocks))
+    while piece := [("" if s is None else f"={s}", block, slot) for slot, (s, block) in islice(steps, PIECE)]:
+        table = pa.table(dict(zip(plan.columns, map(pa.array, zip(*piece)))))
+        plan = plan.unionByName(stage(spark.createDataFrame(table), folder, "plan"))
+    return plan
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> dict[str | None, float]:
@@ -96,32 +117,17 @@ def numbered_within_source(docs: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``slot`` and ``offset``: the order of the mixture.
 
-    Documents in order of ``slot`` and then ``offset`` are the mixture. Slots
-    of a source that has ended stay empty. Documents outside the weights have
-    no slot and come last.
+    Documents in order of ``slot`` and then ``offset`` are the mixture. Documents
+    outside the weights have no slot and come last.
     """
-    spark = docs.sparkSession
-    shares = slots_by_weight(tempered_weights(docs) if weights is None else weights)
-    period = sum(shares.values())
-    plan = spark.createDataFrame(
-        [("" if s is None else f"={s}", shares[s], block, slot) for s, block, slot in schedule(shares)],
-        "key string, share int, block long, planned long",
-    )
-    placed = numbered_within_source(docs)
-    block = F.floor(F.col("place") / BLOCK)
-    sizes = plan.select("key", "share").distinct()
-    return (
-        placed.join(sizes, "key", "left")
-        .withColumns({"block": block % F.col("share"), "cycle": F.floor(block / F.col("share"))})
-        .join(plan.drop("share"), ["key", "block"], "left")
-        .select(
-            "doc_id",
-            "source",
-            (F.col("cycle") * period + F.col("planned")).alias("slot"),
-            F.when(F.col("planned").isNotNull(), F.col("place") % BLOCK)
-            .otherwise(F.col("place"))
-            .alias("offset"),
-        )
+    shares = exact_shares(tempered_weights(docs) if weights is None else weights)
+    counts = {r.source: r["count"] for r in docs.groupBy("source").count().collect()}
+    blocks = {s: -(-counts.get(s, 0) // BLOCK) for s in shares}
+    plan = stored_plan(docs.sparkSession, shares, blocks)
+    placed = numbered_within_source(docs).withColumn("block", F.floor(F.col("place") / BLOCK))
+    offset = F.when(F.col("slot").isNotNull(), F.col("place") % BLOCK).otherwise(F.col("place"))
+    return placed.join(plan, ["key", "block"], "left").select(
+        "doc_id", "source", "slot", offset.alias("offset")
     )
 
 
