@@ -62,3 +62,17 @@ def test_license_places_labels_and_precedence(spark):
     assert (found[5].n_words, found[5].first_word) == (0, None)
     assert found[6].labels == "gpl-3" and found[6].score == 1.0
     assert license_scan.scan_licenses(docs.limit(0)).collect() == []
+
+
+def test_licenses_are_found_without_the_word_license(spark):
+    texts = {
+        "Released under MIT": "mit",
+        "distributed under Apache 2.0": "apache-2",
+        "covered by Mozilla Public 2.0": "mpl-2",
+        "subject to zlib": "zlib",
+        "published under FreeBSD": "bsd-2-clause",
+        "License: BSD Zero Clause": "0bsd",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())

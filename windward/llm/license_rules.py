@@ -18,18 +18,22 @@ class Rule:
     pattern: str
     priority: int  # the lower, the more it counts
     confidence: float
+    #: Every match holds one of these somewhere; by default, anything may match.
+    cues: tuple[str, ...] = ("",)
 
 
 #: label, keyword, names
 LICENSES = [
-    ("0bsd", "0bsd", ["0bsd", "bsd zero clause"]),
+    ("0bsd", "0bsd", ["0bsd"]),
+    ("0bsd", "bsd", ["bsd zero clause"]),
     ("afl", "academic", ["academic free"]),
     ("agpl-3", "affero", ["(?:gnu )?affero general public(?: license)?(?: version| v)? ?3"]),
     ("agpl-3", "agpl", ["agpl ?v?3(?: 0)?"]),
     ("apache-1.1", "apache", ["apache(?: software)?(?: license)?(?: version| v)? 1 1"]),
     ("apache-2", "apache", ["apache(?: license)?(?: version| v)? ?2(?: 0)?", "apache2"]),
     ("artistic-2", "artistic", ["artistic(?: license)?(?: version)? 2(?: 0)?"]),
-    ("bsd-2-clause", "bsd", ["bsd 2 clause", "2 clause bsd", "simplified bsd", "freebsd"]),
+    ("bsd-2-clause", "bsd", ["bsd 2 clause", "2 clause bsd", "simplified bsd"]),
+    ("bsd-2-clause", "freebsd", ["freebsd"]),
     ("bsd-3-clause", "bsd", ["bsd 3 clause", "3 clause bsd", "new bsd", "modified bsd"]),
     ("bsd-4-clause", "bsd", ["bsd 4 clause", "4 clause bsd", "original bsd"]),
     ("bsl-1", "boost", ["boost software(?: license)?(?: version)?(?: 1 0)?"]),
@@ -73,25 +77,30 @@ LICENSES = [
     ("zlib", "zlib", ["zlib(?: libpng)?"]),
 ]
 
-#: phrasing around a name, confidence; the surest first
+#: phrasing around a name, confidence, words of which it holds one; the surest first
 PHRASINGS = [
-    (r"spdx licen[sc]e identifier {0}", 1.0),
+    (r"spdx licen[sc]e identifier {0}", 1.0, ("licen",)),
     (
         r"(?:released|licen[sc]ed|distributed|available|published) under "
         r"(?:the )?(?:terms of the )?{0}(?: licen[sc]e)?",
         0.95,
+        ("under",),
     ),
-    (r"(?:subject to|terms of|covered by|governed by) (?:the )?{0}(?: licen[sc]e)?", 0.85),
-    (r"licen[sc]e (?:is )?(?:the )?{0}", 0.8),
-    (r"(?:the )?{0} licen[sc]e", 0.7),
+    (
+        r"(?:subject to|terms of|covered by|governed by) (?:the )?{0}(?: licen[sc]e)?",
+        0.85,
+        ("subject", "terms", "covered", "governed"),
+    ),
+    (r"licen[sc]e (?:is )?(?:the )?{0}", 0.8, ("licen",)),
+    (r"(?:the )?{0} licen[sc]e", 0.7, ("licen",)),
 ]
 
 
 def signature_rules() -> list[Rule]:
     """All rules, those that count most first."""
     return [
-        Rule(label, keyword, phrasing.format(f"(?:{name})"), priority, confidence)
-        for priority, (phrasing, confidence) in enumerate(PHRASINGS)
+        Rule(label, keyword, phrasing.format(f"(?:{name})"), priority, confidence, cues)
+        for priority, (phrasing, confidence, cues) in enumerate(PHRASINGS)
         for label, keyword, names in LICENSES
         for name in names
     ]

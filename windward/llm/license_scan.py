@@ -1,7 +1,7 @@
 """License scan: ordered signature rules with a keyword prefilter.
 
-Most documents hold none of a few words that all license mentions need, and are
-only read for these. In the others, a rule is tried if its own keyword occurs.
+Every rule names words of which its matches hold one. Documents without any of
+them are only read for these. In the others, a rule is tried if its own keyword occurs.
 Where detections overlap, one that lies within another gives way, unless its
 rule counts more; of two equal ones the rule that counts more stays.
 
@@ -20,9 +20,6 @@ from windward.llm.license_rules import Rule, signature_rules
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: A text without any of these does not speak of licenses and is not examined.
-GATES = ("licen", "cc", "gpl", "mpl", "commons", "spdx")
-
 #: Phrases that always count, with their labels.
 PHRASES = {
     "under the mit license": "mit",
@@ -73,19 +70,23 @@ def places(words: Column, pattern: Column) -> Column:
 
 def detections(words: Column, rules: list[Rule]) -> Column:
     """Matches of all rules whose keyword occurs, before any gives way."""
-    table = F.array(
-        *(
+    by_keyword: dict[str, list[Column]] = {}
+    for r in rules:
+        by_keyword.setdefault(r.keyword, []).append(
             F.struct(
                 F.lit(r.label).alias("label"),
-                F.lit(f" {r.keyword}").alias("keyword"),
                 F.lit(r.pattern).alias("pattern"),
                 F.lit(r.priority).alias("priority"),
                 F.lit(r.confidence).alias("confidence"),
             )
-            for r in rules
+        )
+    table = F.array(
+        *(
+            F.struct(F.lit(f" {keyword}").alias("keyword"), F.array(*own).alias("rules"))
+            for keyword, own in by_keyword.items()
         )
     )
-    tried = F.filter(table, lambda r: F.contains(words, r.keyword))
+    tried = F.flatten(F.filter(table, lambda k: F.contains(words, k.keyword)).rules)
     return F.flatten(
         F.transform(
             tried,
@@ -123,15 +124,15 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     ``score`` is the confidence of the surest detection, 0 without any.
     """
     text = F.coalesce("text", F.lit(""))
-    gated = F.lower(text)
-    gate = F.contains(gated, F.lit(GATES[0]))
-    for word in GATES[1:]:
-        gate = gate | F.contains(gated, F.lit(word))
+    fixed = [Rule(label, p.split()[-2], p, 0, 0.9, (p.split()[0],)) for p, label in PHRASES.items()]
+    rules = signature_rules() if rules is None else rules
     lowered = F.translate(text, _UPPER, _LOWER)
+    gate = F.lit(False)
+    for cue in sorted({cue for rule in fixed + rules for cue in rule.cues}):
+        gate = gate | F.contains(lowered, F.lit(cue))
     joined = F.concat(
         F.lit(" "), F.array_join(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), " "), F.lit(" ")
     )
-    fixed = [Rule(label, p.split()[-2], p, 0, 0.9) for p, label in PHRASES.items()]
     words = F.col("words")
     read = docs.select(
         "doc_id",
@@ -145,7 +146,7 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
         "doc_id",
         "n_words",
         F.when(words.isNotNull(), detections(words, fixed)).otherwise(none).alias("base"),
-        F.when(words.isNotNull(), detections(words, rules or signature_rules()))
+        F.when(words.isNotNull(), detections(words, rules))
         .otherwise(none)
         .alias("found"),
     ).withColumn("found", F.when(F.size("found") > 1, settle(F.col("found"))).otherwise(F.col("found")))
