@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windward.llm.byte_bpe import Tokenizer, token_digests, vocabulary_path
+from windward.llm.collocations import collocations
+from windward.llm.decontamination import contamination_digests
+from windward.llm.fill_in_middle import digests, fill_in_middle
 from windward.llm.language import identify_languages
 from windward.llm.license_scan import scan_licenses
 from windward.llm.mixing import mix_sources
@@ -57,3 +60,18 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document mentions."""
     return scan_licenses(table(spark, sf_dir, "documents"))
+
+
+def cut_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as a fill-in-middle text, cut between lines."""
+    return digests(fill_in_middle(table(spark, sf_dir, "documents")))
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document stems from items of the benchmark."""
+    return contamination_digests(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def corpus_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The best collocations of each language."""
+    return collocations(table(spark, sf_dir, "documents"))
