@@ -69,7 +69,7 @@ def test_small_blocks_give_the_same_counts(monkeypatch):
         found = Counter()
         for data in module.blocks_of(texts):
             runs, counts = module.count_runs(data)
-            found.update(dict(zip(zip(*(r.to_pylist() for r in runs)), counts.tolist())))
+            found.update(dict(zip(runs.to_pylist(), counts.tolist())))
         return found
 
     whole = totals()

@@ -38,7 +38,6 @@ from windward.sinks.partitions import stage
 
 #: Words of an edge.
 LENGTH = 4
-RUN = ["first", "second", "third", "fourth"]
 #: Bytes of text that are counted at a time, and rows that are added up at a time.
 BLOCK, ROWS = 1 << 23, 500_000
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b",,,,,,,,,, ")
@@ -70,10 +69,11 @@ def blocks_of(texts: list[str]) -> Iterator[bytes]:
     yield b",".join(waiting)
 
 
-def count_runs(data: bytes) -> tuple[list[pa.Array], np.ndarray]:
+def count_runs(data: bytes) -> tuple[pa.Array, np.ndarray]:
     """The distinct runs that start at the words of a block, and how often they occur.
 
-    Runs are cut short by the end of their piece; the missing words are NULL.
+    Words are joined by spaces. Runs are cut short by the end of their piece; the
+    missing words are empty.
     """
     numbers = _Numbers({b",": 0})
     tokens = (data + b"," * LENGTH).replace(b",", b" , ").split()
@@ -88,13 +88,14 @@ def count_runs(data: bytes) -> tuple[list[pa.Array], np.ndarray]:
         levels.append(known)
         codes = codes * len(numbers) + following * inside
     codes, counts = np.unique(codes, return_counts=True)
-    spelled = pa.array(list(numbers), pa.binary()).cast(pa.string())
+    spelled = pa.array([b"", *list(numbers)[1:]], pa.binary()).cast(pa.string())
     columns = []
     for known in reversed(levels):
         codes, word = np.divmod(codes, len(numbers))
-        columns.append(spelled.take(pa.array(word, mask=word == 0)))
+        columns.append(spelled.take(pa.array(word)))
         codes = known[codes]
-    return [spelled.take(pa.array(codes)), *reversed(columns)], counts
+    columns.append(spelled.take(pa.array(codes)))
+    return pc.binary_join_element_wise(*reversed(columns), " "), counts
 
 
 def longest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +104,8 @@ def longest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
             for data in blocks_of(texts):
                 runs, counts = count_runs(data)
-                columns = [pa.repeat(lang, len(counts)), *runs, pa.array(counts, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", *RUN, "n"])
+                columns = [pa.repeat(lang, len(counts)), runs, pa.array(counts, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "run", "n"])
 
 
 def add_up(runs: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
@@ -114,16 +115,21 @@ def add_up(runs: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
     shorter phrases, and of the language itself (an empty phrase), these are parts
     of the counts.
     """
-    for words in range(LENGTH, -1, -1):
-        keys = ["lang", *RUN[:words]]
-        runs = runs.group_by(keys, use_threads=False).aggregate([("n", "sum")])
-        runs = runs.rename_columns([*keys, "n"])
-        found = runs.filter(pc.is_valid(runs[keys[-1]])) if words else runs
-        if words >= LENGTH - 1:
+    words = pc.list_flatten(pc.split_pattern(runs["run"], " ")).combine_chunks()
+    places = np.arange(0, len(words), LENGTH)
+    names = [f"word{i}" for i in range(LENGTH)]
+    columns = [words.take(pa.array(places + i)) for i in range(LENGTH)]
+    sums = pa.table([runs["lang"], *columns, runs["n"]], ["lang", *names, "n"])
+    for size in range(LENGTH, -1, -1):
+        keys = ["lang", *names[:size]]
+        sums = sums.group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        sums = sums.rename_columns([*keys, "n"])
+        found = sums.filter(pc.not_equal(sums[keys[-1]], "")) if size else sums
+        if size >= LENGTH - 1:
             found = found.filter(pc.greater_equal(found["n"], least))
         phrase = (
             pc.binary_join_element_wise(*(found[key] for key in keys[1:]), " ")
-            if words
+            if size
             else pa.chunked_array([pa.repeat("", len(found))])
         )
         table = pa.table([found["lang"], phrase, found["n"]], ["lang", "phrase", "n"])
@@ -147,18 +153,18 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
             last = pc.equal(runs["node"], runs["node"][-1])  # this node may go on
             if not pc.all(last).as_py():
                 yield from add_up(runs.filter(pc.invert(last)), least)
-            rest = runs.filter(last).group_by(["node", "lang", *RUN], use_threads=False)
-            rest = rest.aggregate([("n", "sum")]).rename_columns(["node", "lang", *RUN, "n"])
+            rest = runs.filter(last).group_by(runs.column_names[:-1], use_threads=False)
+            rest = rest.aggregate([("n", "sum")]).rename_columns(runs.column_names)
             waiting, size = rest.combine_chunks().to_batches(), 0
         if waiting:
             yield from add_up(pa.Table.from_batches(waiting), least)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    node = ["lang", *RUN[: LENGTH - 1]]
-    runs = texts.mapInArrow(longest_runs, ", ".join(f"{c} string" for c in ["lang", *RUN]) + ", n long")
+    node = F.xxhash64("lang", F.substring_index("run", " ", LENGTH - 1))
     return (
-        runs.repartition(*node)
-        .select(F.xxhash64(*node).alias("node"), "*")
+        texts.mapInArrow(longest_runs, "lang string, run string, n long")
+        .repartition(node)
+        .select(node.alias("node"), "lang", "run", "n")
         .sortWithinPartitions("node")
         .mapInArrow(flows, "lang string, phrase string, n long")
         .groupBy("lang", "phrase")
