@@ -53,10 +53,12 @@ def odd_docs():
     return docs
 
 
-def test_phrases_equal_a_plain_count(spark):
+def test_phrases_equal_a_plain_count(spark, monkeypatch):
     docs = odd_docs()
-    table = spark.createDataFrame([(*d, 1) for d in docs], "lang string, text string, n int").repartition(5)
-    for least, top in ((5, 1000), (12, 7)):
+    rows = [(i or None, *d, 1) for i, d in enumerate(docs)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string, n int").repartition(5)
+    for least, top, busy in ((5, 1000, 0.0005), (12, 7, 0.02), (5, 1000, 1)):
+        monkeypatch.setattr(module, "BUSY", busy)
         found = sorted(tuple(r) for r in collocations(table, least, top).collect())
         assert found == expected(docs, least, top)
     assert collocations(table.limit(0)).collect() == []

@@ -7,8 +7,11 @@ place of the missing edge. All that leaves a node is its flow, so the count of a
 shorter phrase is the sum of the edges that start with it, plus the pieces that
 end within it.
 
-Texts are counted block by block, runs are shuffled by their node, and what
-reaches a node is added up there, so that only sums of shorter phrases go on.
+Texts are counted block by block, runs are shuffled by their first two words, and
+what starts with them is added up there, so that only frequent phrases and the sums
+of single words go on. A few pairs of words start a large share of all runs. These
+are found in a sample beforehand, and their runs are spread by node instead. The
+sample decides where runs are added up, not how often they count.
 
 A phrase that nearly always continues with the same word, or follows the same
 one, is an inner point of an unbranched path. Such paths are compacted: the
@@ -33,6 +36,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windward.llm.sampling import bounded_sample
 from windward.plans.workspace import run_folder
 from windward.sinks.partitions import stage
 
@@ -40,9 +44,16 @@ from windward.sinks.partitions import stage
 LENGTH = 4
 #: Bytes of text that are counted at a time, and rows that are added up at a time.
 BLOCK, ROWS = 1 << 23, 500_000
+#: Documents in which busy pairs are looked for, and the share of all runs that
+#: makes a pair busy.
+SAMPLE, BUSY = 5000, 0.0005
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b",,,,,,,,,, ")
 
 
+RUNS = "lang string, run string, n long"
+FIRST_PAIR = "concat_ws(' ', lang, substring_index(run, ' ', 2))"
+
+
 class _Numbers(dict):
     def __missing__(self, word: bytes) -> int:
         value = self[word] = len(self)
@@ -108,11 +119,11 @@ def longest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "run", "n"])
 
 
-def add_up(runs: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
-    """Counts of phrases from all runs of some nodes.
+def add_up(runs: pa.Table, least: int, busy: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases from all runs that start with some pairs of words.
 
-    Nodes and edges are complete here, so only frequent ones are returned. Of
-    shorter phrases, and of the language itself (an empty phrase), these are parts
+    They are complete here, so only frequent ones are returned. Of the ``busy``
+    pairs, single words and the language itself (an empty phrase), these are parts
     of the counts.
     """
     words = pc.list_flatten(pc.split_pattern(runs["run"], " ")).combine_chunks()
@@ -125,8 +136,12 @@ def add_up(runs: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
         sums = sums.group_by(keys, use_threads=False).aggregate([("n", "sum")])
         sums = sums.rename_columns([*keys, "n"])
         found = sums.filter(pc.not_equal(sums[keys[-1]], "")) if size else sums
-        if size >= LENGTH - 1:
-            found = found.filter(pc.greater_equal(found["n"], least))
+        if size > 1:
+            wanted = pc.greater_equal(found["n"], least)
+            if size == 2:
+                pairs = pc.binary_join_element_wise(*(found[key] for key in keys), " ")
+                wanted = pc.or_(wanted, pc.is_in(pairs, busy))
+            found = found.filter(wanted)
         phrase = (
             pc.binary_join_element_wise(*(found[key] for key in keys[1:]), " ")
             if size
@@ -136,11 +151,24 @@ def add_up(runs: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
         yield from table.combine_chunks().to_batches()
 
 
+def busy_pairs(texts: DataFrame) -> list[str]:
+    """Language and first two words of a large share of all runs, at most 1 / ``BUSY``."""
+    counts = bounded_sample(texts, "doc_id", SAMPLE).mapInArrow(longest_runs, RUNS)
+    counts = counts.groupBy(F.expr(FIRST_PAIR).alias("pair")).agg(F.sum("n").alias("n"))
+    largest = counts.orderBy(F.desc("n")).limit(int(1 / BUSY)).collect()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [row.pair for row in largest if row.n >= BUSY * total]
+
+
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of all phrases of up to ``LENGTH`` words that occur ``least`` times.
 
     The empty phrase has the number of words of the language.
     """
+    texts = docs.select(
+        "doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    busy = busy_pairs(texts)
 
     def flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -150,22 +178,23 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
             if size < ROWS:
                 continue
             runs = pa.Table.from_batches(waiting)
-            last = pc.equal(runs["node"], runs["node"][-1])  # this node may go on
+            last = pc.equal(runs["start"], runs["start"][-1])  # more of these may follow
             if not pc.all(last).as_py():
-                yield from add_up(runs.filter(pc.invert(last)), least)
+                yield from add_up(runs.filter(pc.invert(last)), least, pa.array(busy, pa.string()))
             rest = runs.filter(last).group_by(runs.column_names[:-1], use_threads=False)
             rest = rest.aggregate([("n", "sum")]).rename_columns(runs.column_names)
             waiting, size = rest.combine_chunks().to_batches(), 0
         if waiting:
-            yield from add_up(pa.Table.from_batches(waiting), least)
+            yield from add_up(pa.Table.from_batches(waiting), least, pa.array(busy, pa.string()))
 
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    node = F.xxhash64("lang", F.substring_index("run", " ", LENGTH - 1))
+    node = F.substring_index("run", " ", LENGTH - 1)
+    pair = F.expr(FIRST_PAIR)
+    start = F.xxhash64(pair, F.when(pair.isin(busy), node))
     return (
-        texts.mapInArrow(longest_runs, "lang string, run string, n long")
-        .repartition(node)
-        .select(node.alias("node"), "lang", "run", "n")
-        .sortWithinPartitions("node")
+        texts.mapInArrow(longest_runs, RUNS)
+        .repartition(start)
+        .select(start.alias("start"), "lang", "run", "n")
+        .sortWithinPartitions("start")
         .mapInArrow(flows, "lang string, phrase string, n long")
         .groupBy("lang", "phrase")
         .agg(F.sum("n").alias("n"))
