@@ -65,7 +65,7 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch):
 
 
 def test_small_blocks_give_the_same_counts(monkeypatch):
-    texts = [text or "" for _, text in odd_docs()]
+    texts = [(text or "").encode() for _, text in odd_docs()]
 
     def totals():
         found = Counter()

@@ -28,7 +28,7 @@ as often as they occur.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ from windward.sinks.partitions import stage
 #: Words of an edge.
 LENGTH = 4
 #: Bytes of text that are counted at a time, and rows that are added up at a time.
-BLOCK, ROWS = 1 << 23, 500_000
+BLOCK, ROWS = 1 << 22, 250_000
 #: Documents in which busy pairs are looked for, and the share of all runs that
 #: makes a pair busy.
 SAMPLE, BUSY = 5000, 0.0005
@@ -60,11 +60,11 @@ class _Numbers(dict):
         return value
 
 
-def blocks_of(texts: list[str]) -> Iterator[bytes]:
+def blocks_of(texts: Iterable[bytes]) -> Iterator[bytes]:
     """The texts with one mark between pieces, in blocks that end with a piece."""
     waiting, size = [], 0
     for text in texts:
-        data = text.encode().lower().translate(_PIECES)
+        data = text.lower().translate(_PIECES)
         start = 0
         while len(data) - start > BLOCK:
             end = data.find(b",", start + BLOCK)
@@ -112,8 +112,8 @@ def count_runs(data: bytes) -> tuple[pa.Array, np.ndarray]:
 def longest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
-            for data in blocks_of(texts):
+            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            for data in blocks_of(bytes(text.as_buffer()) for text in texts):
                 runs, counts = count_runs(data)
                 columns = [pa.repeat(lang, len(counts)), runs, pa.array(counts, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "run", "n"])
