@@ -240,7 +240,10 @@ def likely_pairs(members: DataFrame, find: Callable, least: float, order: list[s
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``pairs`` with ``linked``, decided on the full shingle sets."""
+    """``pairs`` with ``linked``, decided on the full shingle sets.
+
+    Only texts that stand in a pair are moved.
+    """
 
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -251,11 +254,16 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
             found.append(alike(a, shingle_set(y, words), percent))
         return pa.array(found, pa.bool_())
 
-    texts = docs.select("doc_id", "text")
+    left, right = (
+        docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")).join(
+            pairs.select(x).distinct(), x, "left_semi"
+        )
+        for x in "ab"
+    )
     return (
-        pairs.join(texts.toDF("b", "right"), "b")
-        .join(texts.toDF("a", "left"), "a")
-        .select("a", "b", linked("left", "right").alias("linked"))
+        pairs.join(right, "b")
+        .join(left, "a")
+        .select("a", "b", linked("text_a", "text_b").alias("linked"))
     )
 
 
@@ -296,19 +304,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     pairs = likely_pairs(dealt.join(sketches, "id"), spanning_pairs, least, ["id"])
     pairs = stage(pairs, folder, "pairs")
     tested = stage(confirm(pairs.select("a", "b").distinct(), docs, words, percent), folder, "tested")
-    links = tested.filter("linked")
-    found = stage(connected_components(links), folder, "components")
+    found = stage(connected_components(tested.filter("linked")), folder, "components")
 
     rest = unsettled(leaves, pairs, tested, found, sets.select("id", "tokens"), folder)
     more = likely_pairs(rest.join(sketches, "id"), pairs_across, least, ["guest", "id"])
     more = stage(more.drop("path").join(pairs, ["a", "b"], "left_anti"), folder, "pairs")
+    grouped = members.join(found, "id", "left").withColumn("root", F.coalesce("component", "id"))
+    component = F.coalesce("root", "doc_id")
     if not more.isEmpty():
         late = stage(confirm(more, docs, words, percent), folder, "tested").filter("linked")
-        links = links.unionByName(late)
-        found = stage(connected_components(links), folder, "components")
+        merged = connected_components(between_components(late, found))
+        merged = stage(merged.select(F.col("id").alias("root"), F.col("component").alias("merged")), folder, "merged")
+        grouped = grouped.join(merged, "root", "left")
+        component = F.coalesce("merged", component)
 
-    component = F.coalesce("component", "id", "doc_id")
-    return members.join(found, "id", "left").select(
+    return grouped.select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -316,6 +326,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
+def between_components(links: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``links`` with the components of both ends in place of the ends."""
+    for end in "ab":
+        component = found.select(F.col("id").alias(end), F.col("component").alias("known"))
+        links = links.join(component, end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
+    return links.select("a", "b").distinct()
+
+
 def unsettled(
     leaves: DataFrame,
     pairs: DataFrame,
