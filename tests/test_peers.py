@@ -160,3 +160,9 @@ def test_threshold_sweep_counts_strictly(spark):
     out = {r.threshold: (r.flagged, r.turbines) for r in peers.threshold_sweep(df, [1.0, 2.0, 3.0, 4.0]).collect()}
     assert out == {1.0: (3, 3), 2.0: (2, 2), 3.0: (1, 1), 4.0: (0, 0)}
     assert F is not None
+
+
+def test_leaving_one_out_of_a_fleet_that_is_not_finite(spark):
+    for power in (float("nan"), float("inf")):
+        out = {r.turbine_id: r for r in peers.leave_one_out(fleet(spark, [power, power, 1.0])).collect()}
+        assert str(out["T03"].others_stddev) == "nan"

@@ -73,3 +73,11 @@ def test_sliding_summary_matches_explicit_windows(spark):
         else:
             assert x.power_stddev_mw == pytest.approx(r.sd, rel=1e-9, abs=1e-12)
         assert x.window_end - x.window_start == dt.timedelta(hours=24)
+
+
+def test_spread_of_equal_but_not_finite_readings(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [("T1", ts(h), 1.0, 1.0, nan) for h in (1, 2)] + [("T2", ts(h), 1.0, 1.0, inf) for h in (1, 2)]
+    rows += [("T3", ts(h), 1.0, 1.0, 0.1) for h in (1, 2, 3)]
+    found = rollup.sliding_summary(std(spark, rows), 24, 1).where("reading_count > 1").collect()
+    assert {(r.turbine_id, str(r.power_stddev_mw)) for r in found} == {("T1", "nan"), ("T2", "nan"), ("T3", "0.0")}

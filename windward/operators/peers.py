@@ -149,8 +149,9 @@ def leave_one_out(
     delta = mb - ma
     mean = F.when(na == 0, mb).when(nb == 0, ma).otherwise(ma + delta * nb / n)
     m2 = F.when((na == 0) | (nb == 0), qa + qb).otherwise(qa + qb + delta * delta * na * nb / n)
-    # Rounding must not give equal values a spread.
-    m2 = F.when(F.col("_low") == F.col("_high"), 0.0).otherwise(m2)
+    # Rounding must not give equal values a spread; NaN and infinite ones have none to tell.
+    equal = (F.col("_low") == F.col("_high")) & (F.abs("_high") < float("inf"))
+    m2 = F.when(equal, 0.0).otherwise(m2)
     sd = F.when(n >= 2, F.sqrt(m2 / (n - 1)))
     z = F.when(sd > 0, (x - mean) / sd)
     out = parts.withColumn("others_mean", mean).withColumn("others_stddev", sd).withColumn(

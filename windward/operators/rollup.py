@@ -145,7 +145,9 @@ def sliding_summary(df: DataFrame, width_hours: int = 24, step_hours: int = 1) -
     )
     n = F.col("reading_count")
     mean = F.col("total") / n
-    m2 = F.when(F.col("min_power_mw") == F.col("max_power_mw"), 0.0).otherwise(
+    # Rounding must not give equal values a spread; NaN and infinite ones have none to tell.
+    equal = (F.col("min_power_mw") == F.col("max_power_mw")) & (F.abs("max_power_mw") < float("inf"))
+    m2 = F.when(equal, 0.0).otherwise(
         F.col("sq") - F.col("above") * F.col("above") / n
     )
     return merged.select(

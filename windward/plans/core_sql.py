@@ -146,8 +146,10 @@ SELECT turbine_id, period_start, period_date, avg_power_mw, z_score
 FROM scored WHERE abs(z_score) > 2.0"""
 )
 
+PARSED_EVENT_TIMES_CTE = _PARSE.strip()
+
 PARSED_EVENT_TIMES_SQL = f"""
-WITH {_PARSE.strip()}
+WITH {PARSED_EVENT_TIMES_CTE}
 SELECT "timestamp", event_ts, source_file, line_number FROM parsed"""
 
 
