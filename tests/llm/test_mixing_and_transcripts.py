@@ -1,9 +1,10 @@
-from itertools import islice
+import re
+from itertools import islice, product
 
 import pytest
 
 from windward.llm.mixing import BLOCK, exact_shares, in_mixed_order, mix_sources, schedule
-from windward.llm.transcripts import fit_turn_model, format_transcripts
+from windward.llm.transcripts import TurnModel, fit_turn_model, format_transcripts, line_features
 
 
 @pytest.mark.parametrize(
@@ -39,6 +40,41 @@ def test_mixture_holds_every_document_once(spark):
     assert in_mixed_order(docs.limit(0)).collect() == []
 
 
+def test_all_text_but_speaker_names_is_kept(spark):
+    # The chats are made up for the test.
+    turns = [
+        (c, t, "ab"[t % 2], f"{('Speaker 1', 'Dr. Lee')[t % 2]}: {('is it so?', 'it is')[t % 2]}")
+        for c in range(120)
+        for t in range(4)
+    ]
+    turns += [(c, 9, "a", f"Topic {c}: more") for c in range(3)]
+    model = fit_turn_model(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    assert model.speakers == {"speaker 1", "dr. lee"}
+    chat = "Speaker 1: http://a.example/c ?\nDr. Lee: Summary: it follows\nhttp://b.example\nSummary: it is\nTopic 1: so?"
+    docs = spark.createDataFrame([(chat, 1), (chat, 1), (None, 2)], "transcript string, turns int")
+    for row in format_transcripts(docs, model).filter("transcript is not null").collect():
+        text = "\n".join(t.text for t in row.turns)
+        assert text == re.sub("^(Speaker 1|Dr. Lee): ", "", chat, flags=re.M)
+        assert [t.role for t in row.turns][:2] == ["a", "b"]
+    assert format_transcripts(docs.limit(0), model).collect() == []
+
+
+def test_roles_are_the_likeliest_of_all_sequences():
+    features = [("a", True, "marker x", 5), ("a", True, "marker -", 4), ("a", False, "marker -", 6)]
+    features += [("b", True, "marker -", 7), ("b", False, "marker -", 2), ("b", True, "asks True", 6)]
+    features += [(r, f, "gap False", n) for r, f, n in (("a", True, 9), ("a", False, 6), ("b", True, 7), ("b", False, 2))]
+    model = TurnModel(features, [(None, "a", 5), ("a", "b", 6), ("b", "a", 3), ("b", "b", 1)])
+    for lines in product(["x: one", "two?", "three"], repeat=4):
+        emitted = [model.emission(f) for _, _, f in line_features(lines, model.speakers)]
+
+        def score(states):
+            steps = sum(model.steps[i, j] for i, j in zip(states, states[1:]))
+            return model.start[states[0]] + steps + sum(e[s] for e, s in zip(emitted, states))
+
+        best = max(product(range(4), repeat=4), key=score)
+        assert [r for r, _ in model.turns("\n".join(lines))] == [model.roles[s] for s in best if s < 2]
+
+
 def test_roles_are_recovered_where_a_marker_is_missing(spark):
     # The chats are made up for the test.
     turns = []

@@ -37,3 +37,16 @@ def test_long_chains_of_patterns_are_followed_to_the_end(spark):
         known = new
     table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
     assert all(len(r.spans) == 1 for r in find_personal_data(table).collect())
+
+
+def test_kind_follows_most_of_a_pattern_and_groups_are_one_identifier(spark):
+    docs = [f"write to {n}@mail.example.org today" for n in "abcdefghi"] + ["write to 10.0.0.1 today"]
+    docs += ["write to 202 555 0143 today", "write to DE89 3704 0044 0532 0130 00 today"]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in find_personal_data(table).collect()}
+    found = [(s.kind, docs[i][s.start : s.end]) for i in (9, 10, 11) for s in spans[i]]
+    assert found == [
+        ("ip", "10.0.0.1"),
+        ("email", "202 555 0143"),
+        ("email", "DE89 3704 0044 0532 0130 00"),
+    ]

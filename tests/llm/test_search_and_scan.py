@@ -25,6 +25,21 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert top_by_inner_product(table.limit(0), table.limit(0)).collect() == []
 
 
+def test_large_components_and_empty_vectors(spark):
+    rng = np.random.default_rng(5)
+    values = rng.integers(-3e7, 3e7, (60, 3)) + 1 / 64
+    values[7] = values[8] + [0, 0, 1 / 64]
+    rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(60, []), (61, [2.0])]
+    table = whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = top_by_inner_product(table, table.filter("vec_id % 20 = 0"), k=5).collect()
+    whole = {i: [int(np.floor(x * 64)) for x in v] for i, v in rows}
+    expected = set()
+    for q in range(0, 61, 20):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)}
+    assert {tuple(r) for r in found} == expected
+
+
 def test_all_fingerprints_within_the_radius(spark):
     rng = random.Random(2)
     numbers = [rng.getrandbits(BITS) for _ in range(60)]

@@ -52,3 +52,14 @@ def test_words_come_first_then_shorter_grams():
 def test_language_without_labels(spark):
     docs = spark.createDataFrame([(1, "word", None), (2, None, "en")], "doc_id long, text string, lang string")
     assert {r.lang_pred for r in language.identify_languages(docs).collect()} == {"und"}
+
+
+def test_a_rare_language_beside_many_words_of_another(spark, monkeypatch):
+    monkeypatch.setattr(language, "MODEL_WORDS", 100)
+    monkeypatch.setattr(language, "MODEL_GRAMS", 100)
+    letters = "abcdefghij"
+    rows = [(i, " ".join(f"w{a}{b}{letters[i]}" for a in letters for b in letters), "en") for i in range(10)] * 2
+    rows.append((99, "żółć gęś", "pl"))
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["en", "pl"]
+    assert model.predict("gęś")[0] == "pl" and model.predict("waaa")[0] == "en"

@@ -6,8 +6,8 @@ frequency in each language. A word they lack is scored by its character
 single letters. The language with the highest sum over all words wins.
 
 Word counts are taken with Spark from a bounded sample of labelled texts, and
-the model keeps the most frequent entries only, so that its size has a bound
-and it can be broadcast.
+the model keeps the most frequent entries of each language, so that it can be
+broadcast and a rare language is not crowded out.
 
 Defined results: ``und`` with score 0 for a text that is NULL or has no
 letter; also where nothing could be learnt. Ties go to the language that comes
@@ -21,7 +21,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windward.llm.quality import in_fold
@@ -29,8 +29,9 @@ from windward.llm.sampling import bounded_sample
 from windward.plans.workspace import run_folder
 from windward.sinks.partitions import stage
 
-#: Labelled documents that are learnt from, and words and n-grams kept, at most.
-TRAINING_ROWS, MODEL_WORDS, MODEL_GRAMS = 20_000, 60_000, 60_000
+#: Labelled documents that are learnt from, and words and n-grams kept of each
+#: language, at most.
+TRAINING_ROWS, MODEL_WORDS, MODEL_GRAMS = 20_000, 20_000, 20_000
 LONGEST_GRAM = 4
 MEMO_WORDS = 200_000
 UNKNOWN = "und"
@@ -124,8 +125,10 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     )
 
     def top(counts: DataFrame, most: int) -> list[tuple]:
-        rows = counts.orderBy(F.desc("count"), "term", "lang").limit(most).toPandas()
-        return list(rows[["term", "lang", "count"]].itertuples(index=False, name=None))
+        order = Window.partitionBy("lang").orderBy(F.desc("count"), "term")
+        rows = counts.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most)
+        rows = rows.select("term", "lang", "count").toPandas()
+        return list(rows.itertuples(index=False, name=None))
 
     known = top(words, MODEL_WORDS)
     return LanguageModel(sorted({row[1] for row in known}), known, top(pieces, MODEL_GRAMS))

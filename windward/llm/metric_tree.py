@@ -33,9 +33,11 @@ class Page:
 class MetricTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float):
         """``longest`` is the largest squared length of any vector searched."""
-        self.ids, self.vectors, self.longest = ids, vectors.astype(float), longest
-        lift = np.sqrt(np.maximum(0, longest - (self.vectors**2).sum(axis=1)))
-        self.points = np.column_stack([self.vectors, lift])
+        #: No score is above ``longest``; beyond 53 bits a double would round it.
+        self.number = float if longest < 2**53 else np.longdouble
+        self.ids, self.vectors, self.longest = ids, vectors.astype(self.number), longest
+        whole = vectors.astype(float)
+        self.points = np.column_stack([whole, np.sqrt(np.maximum(0, longest - (whole**2).sum(axis=1)))])
         #: Room for rounding in distances.
         self.slack = 1e-6 * (1 + np.sqrt(longest))
         self.root = self._page(np.arange(len(ids)), 0)
@@ -72,7 +74,7 @@ class MetricTree:
 
         Scores below ``least`` may be left out.
         """
-        query = query.astype(float)
+        query = query.astype(self.number)
         reach = query @ query + self.longest
         scores, ids = np.empty(0), np.empty(0, np.int64)
 
@@ -101,7 +103,7 @@ class MetricTree:
                     best = np.lexsort((ids, -scores))[:k]
                     scores, ids = scores[best], ids[best]
                 if len(ids) == k:
-                    least = max(least, float(scores.min()))
+                    least = max(least, scores.min())
                     limit = min(limit, float(distance(least)))
                 continue
             away = distance(found)

@@ -2,7 +2,8 @@
 
 Email addresses, IP addresses, card numbers, phone numbers and passwords have
 formats that regular expressions find. They are the seeds. The words around
-them form lexical patterns, and other tokens with digits stand in patterns too.
+them form lexical patterns, and other tokens with digits stand in patterns too; several
+in a row are one identifier, as in a bank account number written in groups.
 On the graph of patterns and distinct instances, a pattern is trusted if most
 of its instances are known; an unknown instance of trusted patterns becomes
 known, and the next pass starts with it. So an account number is found because
@@ -21,7 +22,7 @@ import re
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windward.plans.workspace import run_folder
@@ -29,6 +30,7 @@ from windward.sinks.partitions import stage
 
 #: Kinds with a fixed format, in the order in which equal starts are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*BASE_KINDS, "secret")
 
 #: A pattern is trusted with so many known instances and such a share of them.
 LEAST_KNOWN, LEAST_SHARE = 3, 0.8
@@ -39,7 +41,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _PASSWORD = re.compile(r"\b(?:password|passwd|secret|token)\s?[=:]\s?\"?([^\s\"]{8,})", re.I)
-_IDENTIFIER = re.compile(r"(?<![^\s\"'(=:|])[\w-]*[0-9][\w-]*", re.A)
+_GROUP = r"[\w-]*[0-9][\w-]*"
+_IDENTIFIER = re.compile(rf"(?<![^\s\"'(=:|]){_GROUP}(?: {_GROUP})*", re.A)
 _WORDS_BEFORE = re.compile(r"(\S*)\s*(\S*)\Z")
 _WORD_AFTER = re.compile(r"\S*\s*(\S*)")
 
@@ -146,6 +149,12 @@ def describe_documents(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "found.spans", "found.mentions")
 
 
+def most_frequent(kind: str) -> Column:
+    """The kind that most rows of a group have; of equally frequent ones, the last by name."""
+    votes = (F.struct(F.count_if(F.col(kind) == k).alias("n"), F.lit(k).alias("kind")) for k in KINDS)
+    return F.array_max(F.array(*votes)).kind
+
+
 def learn_instances(mentions: DataFrame, folder: str) -> DataFrame:
     """``instance`` and ``found``, the kind, of unknown tokens that trusted patterns surround.
 
@@ -161,7 +170,7 @@ def learn_instances(mentions: DataFrame, folder: str) -> DataFrame:
     learnt = None
     while True:
         patterns = graph.groupBy("pattern").agg(
-            F.count("kind").alias("known"), F.count("*").alias("all"), F.max("kind").alias("found")
+            F.count("kind").alias("known"), F.count("*").alias("all"), most_frequent("kind").alias("found")
         )
         share = F.col("known") / F.col("all")
         trusted = patterns.filter((F.col("known") >= LEAST_KNOWN) & (share >= LEAST_SHARE))
@@ -169,7 +178,7 @@ def learn_instances(mentions: DataFrame, folder: str) -> DataFrame:
             graph.filter("kind is null")
             .join(trusted.select("pattern", "found"), "pattern")
             .groupBy("instance")
-            .agg(F.max("found").alias("found")),
+            .agg(most_frequent("found").alias("found")),
             folder,
             "learnt",
         )

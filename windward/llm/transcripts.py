@@ -7,7 +7,9 @@ length, and whether an empty line came before. Viterbi's algorithm finds the
 likeliest roles of all lines together, so a turn without a marker gets its role
 from its neighbours and its form.
 
-The model is counts, taken with Spark from transcripts whose roles are known.
+The model is counts, taken with Spark from transcripts whose roles are known. They
+also tell which names are speakers: those that begin a fair share of some role's
+turns. Other words before a colon are ordinary text, and stay in it.
 
 Defined results: a NULL or blank transcript has no turns. Empty lines part
 paragraphs and belong to no state. The delimiters of the rendered form are
@@ -24,21 +26,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Different speaker markers that a model keeps, the most frequent ones.
-MARKERS = 1_000
+from windward.plans.workspace import run_folder
+from windward.sinks.partitions import stage
+
+#: A name that begins such a share of a role's turns, or more, is a speaker.
+SPEAKER_SHARE = 0.01
 NO_MARKER = "-"
 
-_MARKER = re.compile(r"\s*[#>*\[(]*\s*([^\W\d_]{1,20})\s*[\])*]*\s*[:>]\s*")
+_NAME = r"[^\W_]+(?:[ .'-]{1,2}[^\W_]+){0,3}"
+_MARKER = re.compile(rf"\s*[#>*\[(]*\s*({_NAME})\s*[\])*]*\s*[:>](?!//)\s*")
+
 
+def line_features(
+    lines: Iterable[str], speakers: set[str] | None = None
+) -> list[tuple[int, str, tuple[str, ...]]]:
+    """(line number, text without its marker, features) of each line with text.
 
-def line_features(lines: Iterable[str]) -> list[tuple[int, str, tuple[str, ...]]]:
-    """(line number, text without its marker, features) of each line with text."""
+    Without ``speakers``, any name before a colon is taken for a marker.
+    """
     found, after_gap = [], False
     for number, line in enumerate(lines):
         if not line.strip():
             after_gap = True
             continue
         match = _MARKER.match(line)
+        if match and speakers is not None and match[1].lower() not in speakers:
+            match = None
         marker = match[1].lower() if match else NO_MARKER
         words = line.count(" ") + 1
         features = (
@@ -69,7 +82,7 @@ class TurnModel:
             if feature.startswith("gap "):
                 totals[state] += count
         self.features = {f: np.log(c / totals) for f, c in counts.items()}
-        self.unseen = {"marker": np.log(0.1 / totals)}
+        self.speakers = {f.removeprefix("marker ") for f in counts if f.startswith("marker ")} - {NO_MARKER}
         begin, turn = np.full(n, 0.1), np.full((n, n), 0.1)
         for role, following, count in steps:
             if following in at:
@@ -87,16 +100,13 @@ class TurnModel:
     def emission(self, features: tuple[str, ...]) -> np.ndarray:
         total = np.zeros(2 * len(self.roles))
         for feature in features:
-            known = self.features.get(feature)
-            if known is None:
-                known = self.unseen.get(feature.split(" ")[0], 0)
-            total = total + known
+            total = total + self.features.get(feature, 0)
         return total
 
     def turns(self, transcript: str | None) -> list[tuple[str, str]]:
         """(role, text) of each turn, by the likeliest sequence of states."""
         lines = (transcript or "").split("\n")
-        seen = line_features(lines)
+        seen = line_features(lines, self.speakers)
         if not seen or not self.roles:
             return []
         score = self.start + self.emission(seen[0][2])
@@ -137,12 +147,26 @@ def fit_turn_model(turns: DataFrame) -> TurnModel:
             pa.list_(pa.string()),
         )
 
+    counts = stage(
+        usable.select("role", F.explode(features("text")).alias("feature")).groupBy("role", "feature").count(),
+        run_folder(turns.sparkSession, "transcripts"),
+        "features",
+    )
+    begun = counts.filter("feature like '1gap %'").groupBy("role").agg(F.sum("count").alias("turns"))
+    names = (
+        counts.filter("feature like '1marker %'")
+        .join(begun, "role")
+        .filter(F.col("count") >= SPEAKER_SHARE * F.col("turns"))
+        .select(F.substring("feature", 2, 1 << 30))
+        .distinct()
+    )
+    markers = [row[0] for row in names.collect()]  # at most 1 / SPEAKER_SHARE for each role
+    marker = F.col("feature").substr(2, 7) == "marker "
+    named = F.substring("feature", 2, 1 << 30).isin(markers)
+    unnamed = F.concat(F.substring("feature", 1, 1), F.lit(f"marker {NO_MARKER}"))
     counts = (
-        usable.select("role", F.explode(features("text")).alias("feature"))
-        .groupBy("role", "feature")
-        .count()
-        .orderBy(F.desc("count"), "role", "feature")
-        .limit(MARKERS)
+        counts.groupBy("role", F.when(marker & ~named, unnamed).otherwise(F.col("feature")).alias("feature"))
+        .agg(F.sum("count").alias("count"))
         .collect()
     )
     spoken = usable.groupBy("conv_id", "turn").agg(F.min("role").alias("role"))

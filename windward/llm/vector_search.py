@@ -33,7 +33,7 @@ def whole_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     )
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return vectors.filter(F.col("embedding").isNotNull() & finite & (F.size("embedding") > 0)).select(
+    return vectors.filter(F.col("embedding").isNotNull() & finite).select(
         "vec_id", whole.alias("v")
     )
 
@@ -51,7 +51,7 @@ def search(trees: DataFrame, queries: DataFrame, k: int, width: int, longest: fl
     """
     blocks = max(1, -(-queries.select("query_id").distinct().count() // QUERY_BLOCK))
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
-    spread = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked_for = queries.select("tree", block.alias("asking")).distinct()
 
     def run(members: pa.Table, asked: pa.Table) -> pa.Table:
         rows = []
@@ -70,7 +70,8 @@ def search(trees: DataFrame, queries: DataFrame, k: int, width: int, longest: fl
         )
 
     return (
-        spread.groupBy("tree", "block")
+        trees.join(asked_for, "tree")
+        .groupBy("tree", "asking")
         .cogroup(queries.withColumn("block", block).groupBy("tree", "block"))
         .applyInArrow(run, "query_id long, vec_id long, score long")
     )
@@ -84,7 +85,7 @@ def top_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 20) ->
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "vectors")
-    square = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
+    square = F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     stored = stage(vectors.withColumn("square", square), folder, "whole")
     size = stored.agg(F.count("*"), F.max("square"), F.max(F.size("v"))).first()
     n, longest, width = size[0], size[1] or 0.0, size[2] or 1
