@@ -43,7 +43,7 @@ from windward.sinks.partitions import stage
 #: Words of an edge.
 LENGTH = 4
 #: Bytes of text that are counted at a time, and rows that are added up at a time.
-BLOCK, ROWS = 1 << 22, 250_000
+BLOCK, ROWS = 1 << 22, 100_000
 #: Documents in which busy pairs are looked for, and the share of all runs that
 #: makes a pair busy.
 SAMPLE, BUSY = 5000, 0.0005
