@@ -242,7 +242,8 @@ def likely_pairs(members: DataFrame, find: Callable, least: float, order: list[s
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``pairs`` with ``linked``, decided on the full shingle sets.
 
-    Only texts that stand in a pair are moved.
+    Texts are moved once to their ids, and from there only those that stand in a pair.
+    The pairs grow with the corpus, so no join relies on broadcasting them.
     """
 
     @F.arrow_udf("boolean")
@@ -256,13 +257,13 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
 
     left, right = (
         docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")).join(
-            pairs.select(x).distinct(), x, "left_semi"
+            pairs.select(x).distinct().hint("merge"), x, "left_semi"
         )
         for x in "ab"
     )
     return (
-        pairs.join(right, "b")
-        .join(left, "a")
+        pairs.join(right.hint("merge"), "b")
+        .join(left.hint("merge"), "a")
         .select("a", "b", linked("text_a", "text_b").alias("linked"))
     )
 
