@@ -91,3 +91,63 @@ def test_licenses_are_found_without_the_word_license(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
     assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_license_texts_are_found_without_a_name(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software"
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted "
+        "provided that the following conditions are met:"
+    )
+    endorse = "may be used to endorse or promote products derived from this software"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        f"{grant} and associated documentation files, to deal in it": "mit",
+        f"{grant} and permit persons to whom the Software is furnished to do so. THE SOFTWARE IS PROVIDED AS IS": "mit-0",
+        f"{bsd} 1. keep the notice": "bsd-2-clause",
+        f"{bsd} 1. keep the notice 2. No names {endorse}.": "bsd-3-clause",
+        f"{bsd} 3. All advertising materials mentioning features or use of this software. 4. No names {endorse}.": "bsd-4-clause",
+        f"{isc}, provided that the above notice appears": "isc",
+        f"{isc}.": "0bsd",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "In no event will the authors be held liable for any damages arising from the use of this software.": "zlib",
+        "the GNU General Public License is intended to guarantee your freedom to share and change all versions of a program": "gpl-3",
+        "You may copy and distribute verbatim copies of the Program's source code as you receive it": "gpl-2",
+        "for any purpose, without fee, and without a written agreement is hereby granted": "postgresql",
+        "Permission is hereby granted to leave the room": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_detections_give_way_as_when_all_are_compared(spark):
+    rng = random.Random(3)
+    documents = []
+    for _ in range(60):
+        found = []
+        for _ in range(rng.randint(0, 12)):
+            start, priority = rng.randint(0, 9), rng.randint(0, 3)
+            found.append((start, start + rng.randint(1, 6), priority, rng.choice("abcdef"), 1 - priority / 10))
+        documents.append(found)
+
+    def covers(other, own):
+        if other[:2] == own[:2]:
+            return other[2:4] < own[2:4]
+        return other[0] <= own[0] and other[1] >= own[1] and other[2] <= own[2]
+
+    schema = "found array<struct<start:int,end:int,priority:int,label:string,confidence:double>>"
+    table = spark.createDataFrame([(d,) for d in documents], schema).coalesce(1)
+    settled = table.select("found", license_scan.settle(table.found, 4).alias("kept")).collect()
+    for row in settled:
+        kept = [d for d in row.found if not any(covers(other, d) for other in row.found)]
+        assert sorted(row.kept.labels) == sorted({d.label for d in kept})
+        assert row.kept.confidence == max((d.confidence for d in kept), default=0.0)
+
+
+def test_many_mentions_in_one_text(spark):
+    text = "Released under the MIT License, not the GPL v3. " * 8000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    (row,) = license_scan.scan_licenses(docs).collect()
+    assert (row.n_base, row.first_word, row.last_word) == (8000, 1, 9 * 7999 + 1)
+    assert (row.base_labels, row.labels) == ("mit", "mit")

@@ -1,9 +1,14 @@
 """Signature rules for license texts and notices.
 
-A license is a label, a keyword that every mention holds, and the ways its name
-is written, as regular expressions over lower-case words parted by single
-spaces. Each name is combined with each phrasing in which licenses are granted
-or mentioned; the phrasing decides how sure a rule is.
+All rules are regular expressions over lower-case words parted by single spaces.
+
+A license is mentioned by name: it has a label, a keyword that every mention holds,
+and the ways its name is written. Each name is combined with each phrasing in which
+licenses are granted or mentioned; the phrasing decides how sure a rule is.
+
+A license's own text is known by a sentence that sets it apart from the others here.
+Where one license continues another's sentence, its rule reaches further and so covers
+the shorter detection.
 """
 
 from __future__ import annotations
@@ -95,10 +100,59 @@ PHRASINGS = [
     (r"(?:the )?{0} licen[sc]e", 0.7, ("licen",)),
 ]
 
+_GRANT = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+_REDISTRIBUTION = (
+    "redistribution and use in source and binary forms with or without modification are permitted "
+    "provided that the following conditions are met"
+)
+#: What may stand between the sentences of a rule that has several.
+_BETWEEN = "(?: .{0,2000}?)?"
+_ADVERTISING = "all advertising materials mentioning features or use of this software"
+_ENDORSE = "may be used to endorse or promote products derived from this software"
+
+#: label, keyword, sentence of the license's text
+TEXTS = [
+    ("0bsd", "hereby", "permission to use copy modify and or distribute this software for any purpose "
+     "with or without fee is hereby granted(?! provided)"),
+    ("agpl-3", "remotely", "your modified version must prominently offer all users interacting with it "
+     "remotely through a computer network"),
+    ("apache-2", "hereby", "each contributor hereby grants to you a perpetual worldwide non exclusive no "
+     "charge royalty free irrevocable copyright license to reproduce prepare derivative works of"),
+    ("artistic-2", "permitted", "you are permitted to use the standard version and create and use "
+     "modified versions for any purpose without restriction"),
+    ("bsd-2-clause", "redistribution", _REDISTRIBUTION),
+    ("bsd-3-clause", "redistribution", f"{_REDISTRIBUTION}(?!.{{0,2000}} {_ADVERTISING}){_BETWEEN} {_ENDORSE}"),
+    ("bsd-4-clause", "redistribution", f"{_REDISTRIBUTION}{_BETWEEN} {_ADVERTISING}{_BETWEEN} {_ENDORSE}"),
+    ("bsl-1", "hereby", "permission is hereby granted free of charge to any person or organization "
+     "obtaining a copy of the software and accompanying documentation"),
+    ("cc0", "affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives "
+     "abandons and surrenders all of affirmer s copyright"),
+    ("gpl-2", "verbatim", "you may copy and distribute verbatim copies of the program s source code as "
+     "you receive it"),
+    ("gpl-3", "guarantee", "the gnu general public license is intended to guarantee your freedom to share "
+     "and change all versions of a program"),
+    ("isc", "hereby", "permission to use copy modify and or distribute this software for any purpose "
+     "with or without fee is hereby granted provided"),
+    ("lgpl", "verbatim", "you may copy and distribute verbatim copies of the library s complete source "
+     "code as you receive it"),
+    ("mit", "hereby", _GRANT),
+    ("mit-0", "hereby", f"{_GRANT}{_BETWEEN} to whom the software is furnished to do so the software is "
+     "provided as is"),
+    ("mpl-2", "licensable", "license under intellectual property rights other than patent or trademark "
+     "licensable by such contributor"),
+    ("ofl", "font", "neither the font software nor any of its individual components in original or "
+     "modified versions may be sold by itself"),
+    ("postgresql", "hereby", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "liable", "in no event will the authors be held liable for any damages arising from the use "
+     "of this software"),
+]
+
 
 def signature_rules() -> list[Rule]:
     """All rules, those that count most first."""
-    return [
+    texts = [Rule(label, keyword, sentence, 0, 1.0, (keyword,)) for label, keyword, sentence in TEXTS]
+    return texts + [
         Rule(label, keyword, phrasing.format(f"(?:{name})"), priority, confidence, cues)
         for priority, (phrasing, confidence, cues) in enumerate(PHRASINGS)
         for label, keyword, names in LICENSES

@@ -27,6 +27,9 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: Stands before a match; no word can hold it.
+MARK = "\x01"
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -34,38 +37,19 @@ def spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def places(words: Column, pattern: Column) -> Column:
-    """``start`` and ``end`` of all matches in ``words``, counted in words.
+def places(words: Column, pattern: Column, hits: Column) -> Column:
+    """``start`` and ``end`` of the matches ``hits`` of ``pattern`` in ``words``, counted in words.
 
-    ``words`` begins and ends with a space and has one between words. The text
-    is split at the matches; spaces before a match number its first word.
+    Each match gets a mark before it, which then stands on its first word.
     """
-    whole = F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )"))
-    hits = F.regexp_extract_all(words, whole, F.lit(0))
-    gaps = F.transform(F.split(words, whole, -1), spaces)
-    steps = F.zip_with(
-        F.slice(gaps, F.lit(1), F.size(hits)),
-        F.transform(hits, spaces),
-        lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")),
-    )
-    empty = F.array().cast("array<struct<start:int,end:int>>")
-    walked = F.aggregate(
-        steps,
-        F.struct(F.lit(-1).alias("at"), empty.alias("found")),
-        lambda state, step: F.struct(
-            (state.at + step.gap + step.hit).alias("at"),
-            F.concat(
-                state.found,
-                F.array(
-                    F.struct(
-                        (state.at + step.gap).alias("start"),
-                        (state.at + step.gap + step.hit + 1).alias("end"),
-                    )
-                ),
-            ).alias("found"),
-        ),
+    marked = F.split(F.regexp_replace(words, pattern, F.lit(f"{MARK}$0")), " ")
+    # the space before the first word comes first in the split
+    numbered = F.transform(marked, lambda word, i: F.when(F.startswith(word, F.lit(MARK)), i - 1))
+    return F.zip_with(
+        F.array_compact(numbered),
+        hits,
+        lambda start, hit: F.struct(start.alias("start"), (start + spaces(hit) + 1).alias("end")),
     )
-    return walked.found
 
 
 def detections(words: Column, rules: list[Rule]) -> Column:
@@ -75,7 +59,7 @@ def detections(words: Column, rules: list[Rule]) -> Column:
         by_keyword.setdefault(r.keyword, []).append(
             F.struct(
                 F.lit(r.label).alias("label"),
-                F.lit(r.pattern).alias("pattern"),
+                F.lit(f"(?<= )(?:{r.pattern})(?= )").alias("pattern"),
                 F.lit(r.priority).alias("priority"),
                 F.lit(r.confidence).alias("confidence"),
             )
@@ -86,36 +70,68 @@ def detections(words: Column, rules: list[Rule]) -> Column:
             for keyword, own in by_keyword.items()
         )
     )
-    tried = F.flatten(F.filter(table, lambda k: F.contains(words, k.keyword)).rules)
+    tried = F.transform(
+        F.flatten(F.filter(table, lambda k: F.contains(words, k.keyword)).rules),
+        lambda r: F.struct(r.alias("rule"), F.regexp_extract_all(words, r.pattern, F.lit(0)).alias("hits")),
+    )
     return F.flatten(
         F.transform(
-            tried,
-            lambda r: F.transform(
-                places(words, r.pattern),
+            F.filter(tried, lambda t: F.size(t.hits) > 0),
+            lambda t: F.transform(
+                places(words, t.rule.pattern, t.hits),
                 lambda p: F.struct(
                     p.start.alias("start"),
                     p.end.alias("end"),
-                    r.priority.alias("priority"),
-                    r.label.alias("label"),
-                    r.confidence.alias("confidence"),
+                    t.rule.priority.alias("priority"),
+                    t.rule.label.alias("label"),
+                    t.rule.confidence.alias("confidence"),
                 ),
             ),
         )
     )
 
 
-def settle(found: Column) -> Column:
-    """Detections that no other one covers."""
+def settle(found: Column, priorities: int) -> Column:
+    """``labels`` and the highest ``confidence`` of the detections that no other one covers.
 
-    def covers(other: Column, own: Column) -> Column:
-        around = (other.start <= own.start) & (other.end >= own.end)
-        same = (other.start == own.start) & (other.end == own.end)
-        return F.when(
-            same,
-            F.struct(other.priority, other.label) < F.struct(own.priority, own.label),
-        ).otherwise(around & (other.priority <= own.priority))
+    One sweep by start, the longest first: whatever covers a detection comes before it,
+    so it is enough to know how far those seen reach that count at least as much.
+    ``reach`` has an entry for each of the ``priorities``.
+    """
+    swept = F.sort_array(
+        F.transform(
+            found,
+            lambda d: F.struct(
+                d.start.alias("start"),
+                (-d.end).alias("back"),
+                d.priority.alias("priority"),
+                d.label.alias("label"),
+                d.confidence.alias("confidence"),
+            ),
+        )
+    )
 
-    return F.filter(found, lambda own: ~F.exists(found, lambda other: covers(other, own)))
+    def step(state: Column, own: Column) -> Column:
+        stays = F.get(state.reach, own.priority) < -own.back
+        reach = F.transform(
+            state.reach, lambda end, p: F.when(p >= own.priority, F.greatest(end, -own.back)).otherwise(end)
+        )
+        return F.struct(
+            reach.alias("reach"),
+            F.when(stays, F.array_union(state.labels, F.array(own.label)))
+            .otherwise(state.labels)
+            .alias("labels"),
+            F.when(stays, F.greatest(state.confidence, own.confidence))
+            .otherwise(state.confidence)
+            .alias("confidence"),
+        )
+
+    start = F.struct(
+        F.array_repeat(F.lit(0), priorities).alias("reach"),
+        F.array().cast("array<string>").alias("labels"),
+        F.lit(0.0).alias("confidence"),
+    )
+    return F.aggregate(swept, start, step)
 
 
 def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
@@ -146,23 +162,24 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
         "doc_id",
         "n_words",
         F.when(words.isNotNull(), detections(words, fixed)).otherwise(none).alias("base"),
-        F.when(words.isNotNull(), detections(words, rules))
-        .otherwise(none)
-        .alias("found"),
-    ).withColumn("found", F.when(F.size("found") > 1, settle(F.col("found"))).otherwise(F.col("found")))
+        settle(
+            F.when(words.isNotNull(), detections(words, rules)).otherwise(none),
+            1 + max((rule.priority for rule in rules), default=0),
+        ).alias("found"),
+    )
     starts = F.transform("base", lambda d: d.start.cast("long"))
 
-    def labels(of: Column) -> Column:
-        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda d: d.label))), ",")
-
-    every = F.concat("base", "found")
+    base = F.array_distinct(F.transform("base", lambda d: d.label))
     return matched.select(
         "doc_id",
         "n_words",
         F.size("base").cast("long").alias("n_base"),
         F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"),
-        labels(F.col("base")).alias("base_labels"),
-        labels(every).alias("labels"),
-        F.coalesce(F.array_max(F.transform(every, lambda d: d.confidence)), F.lit(0.0)).alias("score"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, F.col("found.labels"))), ",").alias("labels"),
+        F.greatest(
+            F.coalesce(F.array_max(F.transform("base", lambda d: d.confidence)), F.lit(0.0)),
+            F.col("found.confidence"),
+        ).alias("score"),
     )
