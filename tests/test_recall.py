@@ -5,6 +5,7 @@ from pandas.testing import assert_frame_equal
 from pyspark.sql import functions as F
 
 from compare import compare, duck
+from rows import raw
 from windward.plans import recall, recall_sql
 from windward.sources import tables
 
@@ -61,3 +62,18 @@ def test_recalled_tables_equal_a_rebuild_also_after_a_stop(spark, data_root, scr
     assert alike(contents(spark, f"{scratch}/stored"), rebuilt)
     assert recall.withdraw_files(spark, readings, files, f"{scratch}/stored").isEmpty()
     assert alike(contents(spark, f"{scratch}/stored"), rebuilt)
+
+
+def test_days_without_any_readings_left_are_emptied(spark, scratch):
+    sent = [
+        ("2026-01-01T05:00:00Z", "A", 5.0, 10.0, 1.0, "first.csv", 2),
+        ("2026-01-02T05:00:00Z", "A", 5.0, 10.0, 3.0, "second.csv", 2),
+        ("2026-01-01T05:00:00Z", "A", 5.0, 10.0, 0.5, "second.csv", 3),
+    ]
+    readings = raw(spark, sent).withColumn("ingested_at", F.lit("2026-01-03").cast("timestamp"))
+    recall.store_days(spark, recall.clean(spark, readings), scratch)
+    files = spark.createDataFrame([("second.csv",)], "source_file string")
+    changed = sorted(map(tuple, recall.withdraw_files(spark, readings, files, scratch).drop("day").collect()))
+    assert changed == [("A", 1, 0, 3.0, None), ("A", 1, 1, 0.5, 1.0)]
+    assert [len(table) for table in contents(spark, scratch)] == [1, 1, 1]
+    assert recall.withdraw_files(spark, readings, files, scratch).isEmpty()

@@ -737,7 +737,7 @@ lines AS (
 SELECT f.source_file, f.landed_at, coalesce(l.row_count, 0) AS row_count
 FROM firsts f LEFT JOIN lines l USING (source_file)"""
 
-_PREFERENCE = """CASE WHEN power_output_mw >= 0 THEN 0 ELSE 1 END,
+PREFERRED_COPY = """CASE WHEN power_output_mw >= 0 THEN 0 ELSE 1 END,
                  power_output_mw ASC NULLS LAST, wind_speed ASC NULLS LAST,
                  wind_direction ASC NULLS LAST, source_file ASC NULLS LAST"""
 
@@ -757,14 +757,14 @@ keyed AS (
 std AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY side, turbine_id, event_ts
-                                     ORDER BY {_PREFERENCE}) AS rn
+                                     ORDER BY {PREFERRED_COPY}) AS rn
         FROM keyed)
     WHERE rn = 1 AND power_output_mw >= 0
 ),
 merged AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY turbine_id, event_ts
-                                     ORDER BY {_PREFERENCE}) AS rn
+                                     ORDER BY {PREFERRED_COPY}) AS rn
         FROM std)
     WHERE rn = 1
 ),

@@ -1,10 +1,10 @@
 """Reference SQL (DuckDB dialect) for the recall of deliveries."""
 
-from windward.plans.core_sql import _PARSE, _PREFERENCE
+from windward.plans.core_sql import PARSED_EVENT_TIMES_CTE, PREFERRED_COPY
 
 # Turbines' days that change when the files delivered only by gw-00-07 are withdrawn.
 RECALLED_DAYS_SQL = f"""
-WITH {_PARSE.strip()},
+WITH {PARSED_EVENT_TIMES_CTE},
 files AS (
     SELECT source_file, bool_and(gateway = 'gw-00-07') AS recalled
     FROM file_deliveries GROUP BY source_file
@@ -20,7 +20,7 @@ kept AS (
     SELECT *, count(*) FILTER (WHERE wind_speed BETWEEN 0 AND 75) OVER own AS speeds,
         count(*) FILTER (WHERE wind_direction >= 0 AND wind_direction < 360) OVER own AS directions
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY side, turbine_id, event_ts ORDER BY {_PREFERENCE}) AS rn
+        SELECT *, row_number() OVER (PARTITION BY side, turbine_id, event_ts ORDER BY {PREFERRED_COPY}) AS rn
         FROM sides)
     WHERE rn = 1 AND power_output_mw >= 0
     WINDOW own AS (PARTITION BY side, turbine_id)
