@@ -239,6 +239,20 @@ def likely_pairs(members: DataFrame, find: Callable, least: float, order: list[s
     )
 
 
+def texts_to_compare(docs: DataFrame, leaves: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of all documents that can stand in a likely pair.
+
+    In a leaf that was compared as a whole, whoever has a likely partner is in the
+    spanning forest. A leaf that was dealt out may hide partners in other parts, so
+    all of its members count.
+    """
+    ids = leaves.filter(F.col("n") > NODE_SIZE).select("id")
+    for end in "ab":
+        ids = ids.unionByName(pairs.select(F.col(end).alias("id")))
+    ids = ids.distinct().withColumnRenamed("id", "doc_id")
+    return docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``pairs`` with ``linked``, decided on the full shingle sets.
 
@@ -287,11 +301,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     single = members.filter("doc_id = id").select("id")
     sets = stage(
-        described.select(F.col("doc_id").alias("id"), "tokens", "sketch").join(single, "id"),
+        described.select(F.col("doc_id").alias("id"), "tokens").join(single, "id"),
         folder,
         "classes",
     )
-    sketches = sets.select("id", "sketch")
+    sketches = described.select(F.col("doc_id").alias("id"), "sketch")
     leaves = stage(grow_trees(sets, sets.count(), folder), folder, "leaves")
 
     parts = F.ceil(F.col("n") / NODE_SIZE).cast("int")
@@ -304,16 +318,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     pairs = likely_pairs(dealt.join(sketches, "id"), spanning_pairs, least, ["id"])
     pairs = stage(pairs, folder, "pairs")
-    tested = stage(confirm(pairs.select("a", "b").distinct(), docs, words, percent), folder, "tested")
+    texts = stage(texts_to_compare(docs, leaves, pairs), folder, "texts")
+    tested = stage(confirm(pairs.select("a", "b").distinct(), texts, words, percent), folder, "tested")
     found = stage(connected_components(tested.filter("linked")), folder, "components")
 
-    rest = unsettled(leaves, pairs, tested, found, sets.select("id", "tokens"), folder)
+    rest = unsettled(leaves, pairs, tested, found, sets, folder)
     more = likely_pairs(rest.join(sketches, "id"), pairs_across, least, ["guest", "id"])
     more = stage(more.drop("path").join(pairs, ["a", "b"], "left_anti"), folder, "pairs")
     grouped = members.join(found, "id", "left").withColumn("root", F.coalesce("component", "id"))
     component = F.coalesce("root", "doc_id")
     if not more.isEmpty():
-        late = stage(confirm(more, docs, words, percent), folder, "tested").filter("linked")
+        late = stage(confirm(more, texts, words, percent), folder, "tested").filter("linked")
         merged = connected_components(between_components(late, found))
         merged = stage(merged.select(F.col("id").alias("root"), F.col("component").alias("merged")), folder, "merged")
         grouped = grouped.join(merged, "root", "left")
