@@ -633,6 +633,37 @@ SELECT turbine_id, period_start, avg_power_mw, fleet_avg_power_mw, fleet_stddev_
 FROM scored"""
 )
 
+NEAREST_NEIGHBOURS_SQL = (
+    _CLEAN.replace(
+        "WHERE power_output_mw >= 0\n", "WHERE power_output_mw >= 0 AND isfinite(power_output_mw)\n"
+    )
+    + f""",
+{_LATEST_REGISTRY.strip()},
+points AS (
+    SELECT turbine_id, 6371000 * cos(radians(latitude)) * cos(radians(longitude)) AS x,
+        6371000 * cos(radians(latitude)) * sin(radians(longitude)) AS y,
+        6371000 * sin(radians(latitude)) AS z
+    FROM latest WHERE turbine_id IN (SELECT turbine_id FROM summary)
+),
+by_distance AS (
+    SELECT a.turbine_id, b.turbine_id AS neighbour, row_number() OVER (PARTITION BY a.turbine_id
+        ORDER BY round(sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2 + (a.z - b.z) ** 2)), b.turbine_id) AS place
+    FROM points a JOIN points b ON a.turbine_id <> b.turbine_id
+),
+around AS (
+    SELECT s.turbine_id, s.period_start, any_value(s.avg_power_mw) AS avg_power_mw,
+        count(n.avg_power_mw) AS neighbours, avg(n.avg_power_mw) AS m, stddev_samp(n.avg_power_mw) AS sd
+    FROM summary s JOIN by_distance r ON r.turbine_id = s.turbine_id AND place <= 8
+    LEFT JOIN summary n ON n.turbine_id = r.neighbour AND n.period_start = s.period_start
+    GROUP BY ALL
+)
+SELECT turbine_id, period_start, avg_power_mw, neighbours,
+    m AS neighbour_avg_power_mw, sd AS neighbour_stddev_mw,
+    CASE WHEN sd > 0 THEN (avg_power_mw - m) / sd END AS z_score,
+    coalesce(sd > 0 AND abs(avg_power_mw - m) / sd > 2.0, false) AS is_anomaly
+FROM around"""
+)
+
 LEAVE_ONE_OUT_SQL = (
     _CLEAN
     + """,

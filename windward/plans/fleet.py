@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from windward.functions.time import parse_event_time, utc_date, utc_day_start
 from windward.functions.values import finite_non_negative, trim_spaces
-from windward.operators import audit, curves, peers, quality, registry, rollup
+from windward.operators import audit, curves, neighbours, peers, quality, registry, rollup
 from windward.plans.core import cleaned_frame, summary_frame, valued_frame
 from windward.plans.workspace import run_folder, session_zone
 from windward.sinks.partitions import stage
@@ -215,6 +215,20 @@ def site_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         return scored.select("turbine_id", "period_start", "site_code", "z_score", "is_anomaly")
 
 
+def nearest_neighbour_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine scored against the 8 turbines nearest to it that send readings.
+
+    Readings with NaN or infinite power are left out, as one of them would
+    otherwise flag all turbines around it.
+    """
+    with session_zone(spark, "UTC"):
+        summary = summary_frame(spark, data_dir, finite_only=True)
+        points = neighbours.turbine_points(tables.registry(spark, data_dir))
+        reporting = points.join(summary.select("turbine_id").distinct(), "turbine_id", "left_semi")
+        nearest = neighbours.nearest_turbines(reporting, run_folder(spark, "neighbours"))
+        return neighbours.score_against_neighbours(summary, nearest)
+
+
 def model_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine scored against turbines of the same model that period,
     the model taken from the registry row valid at the period start."""
