@@ -10,6 +10,14 @@ def test_fixed_formats_and_near_misses():
     assert base_spans("a" * 200_000 + "@" + "1" * 200_000) == []
 
 
+def test_counts_per_kind_and_long_runs_of_zeros(spark):
+    docs = ["call +1 202 555 0143 or +1 202 555 0144", "a@mail.example.org, 10.0.0.1, b@mail.example.org"]
+    docs += ["1.2.3." + "0" * 5000, None]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    counts = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in span_digests(table).collect()}
+    assert counts == {0: (0, 0, 0, 2), 1: (2, 1, 0, 0), 2: (0, 1, 0, 0), 3: (0, 0, 0, 0)}
+
+
 def test_context_reveals_accounts(spark):
     known = [f"write to member {n}@mail.example.org today" for n in "abcdef"]
     docs = [*known, "write to member AB-77120-X today", "the year 19950 was warm", None, ""]

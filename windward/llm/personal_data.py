@@ -75,7 +75,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, index of the kind, end) of all data with a fixed format, in order."""
     spans = [(s, 0, e) for s, e in emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split("."))):
             spans.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -225,6 +225,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
+def count_kind(spans: str, kind: int) -> Column:
+    """How many spans are of ``kind``. The lambda takes the span alone, as Spark
+    would pass a second argument the span's index."""
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
+
+
 def span_digests(docs: DataFrame) -> DataFrame:
     """Counts per kind, a digest of the base spans, and all spans as text."""
     found = find_personal_data(docs)
@@ -233,10 +239,7 @@ def span_digests(docs: DataFrame) -> DataFrame:
     base = F.transform(of_base, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
     return found.select(
         "doc_id",
-        *(
-            F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{kind}")
-            for k, kind in enumerate(BASE_KINDS)
-        ),
+        *(count_kind("base", k).alias(f"n_{kind}") for k, kind in enumerate(BASE_KINDS)),
         F.sha2(F.concat_ws(",", base), 256).alias("base_sha256"),
         F.concat_ws(",", written).alias("spans"),
     )
