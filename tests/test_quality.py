@@ -19,6 +19,12 @@ def test_retransmitted_reading_counts_once_and_junk_times_go(spark):
     ]
 
 
+def test_copies_are_not_sorted_out_before_the_shuffle(spark):
+    rows = raw(spark, [("2026-03-04T17:30:00Z", "NORTH-7", 6.5, 12.0, 0.8)])
+    plan = quality.standardise(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "WindowGroupLimit" not in plan
+
+
 def test_invalid_wind_takes_the_turbines_lower_median(spark):
     speeds = [4.0, 7.0, 9.0, 99.9, -1.0]
     rows = [("S3", ts(h), v, 30.0 * h, 0.4) for h, v in enumerate(speeds)]
