@@ -58,6 +58,12 @@ def test_ids_that_fit_several_turbines_stay_out(spark):
     assert sorted((r.turbine_id, r.sent_id) for r in found) == [("T1", "\tt1 "), ("T3", "t3")]
 
 
+def test_ids_are_looked_up_once_each(spark):
+    sent = spark.createDataFrame([(i,) for i in ["T1 "] * 9 + ["t1", "x", "x", "T1"]], "sent_id string")
+    found = repair.meant_ids(sent, registry(spark, "T1", "T2")).collect()
+    assert sorted(map(tuple, found)) == [("T1", "T1", True), ("T1 ", "T1", True), ("t1", "T1", False)]
+
+
 def test_repairs_are_stored_once(spark, data_root, scratch):
     data = os.path.join(data_root, "odd")
     target = f"{scratch}/readings"
