@@ -166,3 +166,13 @@ def test_leaving_one_out_of_a_fleet_that_is_not_finite(spark):
     for power in (float("nan"), float("inf")):
         out = {r.turbine_id: r for r in peers.leave_one_out(fleet(spark, [power, power, 1.0])).collect()}
         assert str(out["T03"].others_stddev) == "nan"
+
+
+def test_trimming_stores_baselines_and_no_turbines(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(peers, "stage", lambda df, *_: stored.append(df.columns) or df.localCheckpoint())
+    rows = [(f"T{n}", dt.datetime(2026, 1, 1), float(n % 3)) for n in range(20)] + [("X", dt.datetime(2026, 1, 1), 99.0)]
+    summary = spark.createDataFrame(rows, "turbine_id string, period_start timestamp, avg_power_mw double")
+    found = {r.turbine_id: (r.is_anomaly, r.rounds) for r in peers.iterative_trim(spark, summary).collect()}
+    assert found.pop("X") == (True, 2) and set(found.values()) == {(False, 2)}
+    assert len(stored) == 3 and all("turbine_id" not in columns for columns in stored)
