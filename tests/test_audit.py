@@ -31,6 +31,17 @@ def test_conflicting_copies_treat_null_and_nan_like_values(spark, scratch):
     assert out == {"A": (2, False), "B": (2, True), "C": (2, False), "D": (2, True)}
 
 
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_readings_are_shuffled_once_to_find_copies(spark, scratch):
+    folder = _landing(spark, scratch, [("2026-01-01T00:00:00Z", "A", 1.0, 1.0, 1.0)] * 2)
+    report = fleet.duplicate_key_report(spark, folder)
+    assert _shuffles(report) == 1
+    assert [tuple(r)[2:] for r in report.collect()] == [(2, 1, False)]
+
+
 def test_quarantine_and_cleaned_rows_add_up(spark, data_root):
     data = os.path.join(data_root, "odd")
     quarantined = fleet.quarantine_frame(spark, data).count()
