@@ -42,6 +42,20 @@ def test_readings_are_shuffled_once_to_find_copies(spark, scratch):
     assert [tuple(r)[2:] for r in report.collect()] == [(2, 1, False)]
 
 
+def test_lines_are_not_shuffled_again_for_turbines_without_wind(spark, scratch):
+    rows = [("2026-01-01T00:00:00Z", "A", 1.0, None, 1.0), ("2026-01-01T00:00:00Z", "B", 1.0, 1.0, 1.0)]
+    folder = _landing(spark, scratch, rows)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)
+    try:
+        rejected = fleet.quarantine_frame(spark, folder)
+        assert "SortMergeJoin" not in rejected._jdf.queryExecution().executedPlan().toString()
+        assert [(r.turbine_id, r.reason) for r in rejected.collect()] == [("A", "no_wind")]
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_quarantine_and_cleaned_rows_add_up(spark, data_root):
     data = os.path.join(data_root, "odd")
     quarantined = fleet.quarantine_frame(spark, data).count()

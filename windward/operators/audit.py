@@ -73,7 +73,8 @@ def annotate_rejections(raw: DataFrame, turbine_level: bool = True) -> DataFrame
         .where((F.col("_speeds") == 0) | (F.col("_dirs") == 0))
         .select("clean_id", F.lit(True).alias("_no_wind"))
     )
-    joined = out.join(wind, "clean_id", "left")
+    # One row per turbine without valid wind; broadcast, the lines are shuffled only once.
+    joined = out.join(F.broadcast(wind), "clean_id", "left")
     return joined.withColumn(
         "reason",
         F.when(kept & F.coalesce(F.col("_no_wind"), F.lit(False)), F.lit("no_wind")).otherwise(
