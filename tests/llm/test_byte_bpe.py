@@ -1,5 +1,7 @@
 import hashlib
+import tracemalloc
 
+import pyarrow as pa
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +10,8 @@ from windward.llm.byte_bpe import (
     SPLIT_PATTERN,
     ByteBpe,
     Tokenizer,
+    decode_ids,
+    encode_texts,
     read_ranks,
     token_digests,
     vocabulary_path,
@@ -43,3 +47,19 @@ def test_digests_of_odd_rows(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_digests(docs, Tokenizer(spark, vocabulary_path())).collect() == []
+
+
+def test_a_batch_is_held_once():
+    texts = pa.array(["short words in a row " * 500, None, ""] * 200)
+    encode_texts(CODEC, texts[:3])  # fills the memo of words
+    tracemalloc.start()
+    ids = encode_texts(CODEC, texts)
+    encoding = tracemalloc.get_traced_memory()[1]
+    tracemalloc.reset_peak()
+    before = tracemalloc.get_traced_memory()[0]
+    decoded = decode_ids(CODEC, ids)
+    decoding = tracemalloc.get_traced_memory()[1] - before
+    tracemalloc.stop()
+    assert encoding < 1.5 * ids.nbytes
+    assert decoding < 1.5 * decoded.nbytes
+    assert decoded.to_pylist() == [(text or "").encode() for text in texts.to_pylist()]

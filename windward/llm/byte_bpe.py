@@ -59,7 +59,7 @@ class ByteBpe:
         self.automaton = ahocorasick.Automaton()
         self.prefix: dict[int, int] = {}
         self.words: dict[str, tuple[int, ...]] = {}
-        self.compatible_pairs: dict[tuple[int, int], bool] = {}
+        self.compatible_pairs: dict[int, bool] = {}
         for token, rank in self.rank.items():
             if len(token) > 1:
                 last = self._last_merge(token)
@@ -95,7 +95,7 @@ class ByteBpe:
         boundary. If at some moment the two pieces that touch it could have
         merged before either was used up, the boundary would not have lasted.
         """
-        key = (left, right)
+        key = left * len(self.tokens) + right  # smaller than a tuple
         known = self.compatible_pairs.get(key)
         if known is not None:
             return known
@@ -165,6 +165,30 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+def encode_texts(codec: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    """Token ids of each text.
+
+    A batch can hold many megabytes of text and more of ids, so the texts are taken
+    out one by one and the ids are kept only once.
+    """
+    ids, ends = bytearray(), [0]
+    for text in texts:
+        ids += codec.encode(text.as_py() or "").tobytes()
+        ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(np.array(ends, np.int32), np.frombuffer(ids, np.int32))
+
+
+def decode_ids(codec: ByteBpe, ids: pa.ListArray) -> pa.BinaryArray:
+    """The bytes that each list of token ids stands for, also kept only once."""
+    data, ends = bytearray(), [0]
+    for row in ids:
+        if row.is_valid:
+            data += codec.decode(row.values.to_numpy())
+        ends.append(len(data))
+    buffers = [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+
+
 class Tokenizer:
     """Spark columns that encode texts and decode token ids.
 
@@ -179,18 +203,11 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            codec = worker_codec(digest, shared)
-            ids = [codec.encode(text or "") for text in texts.to_pylist()]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.empty(0, np.int32)]))
+            return encode_texts(worker_codec(digest, shared), texts)
 
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
-            codec = worker_codec(digest, shared)
-            return pa.array(
-                [codec.decode(x.values.to_numpy()) if x.is_valid else b"" for x in ids],
-                pa.binary(),
-            )
+            return decode_ids(worker_codec(digest, shared), ids)
 
         # Marked so that the optimiser computes each once, however often it is used.
         self._encode, self._decode = encode.asNondeterministic(), decode.asNondeterministic()
