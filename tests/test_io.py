@@ -10,6 +10,7 @@ from rows import raw
 from windward.plans.job import JobParams, StopAfter, run_job
 from windward.sinks.csv_shards import global_rank, write_csv_shards
 from windward.sinks.tables import check_format, delta_available, read_table, write_table
+from windward.sources import csv_ingest
 from windward.sources.csv_ingest import header_report, read_raw, scan_raw_csv
 
 HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output\n"
@@ -62,6 +63,29 @@ def test_header_check(spark, scratch):
         scan_raw_csv(spark, f"{scratch}/swapped.csv", check_header=True).collect()
 
 
+def test_folders_of_small_files_give_the_same_rows_without_a_list_of_files(spark, scratch, monkeypatch):
+    # Deliberately malformed lines, made up for this test.
+    odd = "\n\r\n,,,,\n x ,\"a,b\",1e3,-Infinity,NaN,extra\r2026,T1,abc,5\n   \n\"open,1,2,3\n\u00e9, ,\t7,8,9\"\n\"\",\"\",1,2,3"
+    texts = {"a b.csv": HEADER + odd, "empty.csv": "", "head.csv": HEADER, "late.csv": "\n \n" + HEADER + "t,T2,1,2,3\n",
+             "marked.csv": "\ufeff" + HEADER + "u,T3,1,2,3", ".hidden.csv": HEADER + "v,T4,1,2,3", "long.csv": HEADER + "w,T5,1,2,3\n" * 99,
+             "other.txt": HEADER + "y,T6,1,2,3\n"}
+    for day in ("d1", "d2"):
+        for name, text in texts.items():
+            _write(os.path.join(scratch, day), name, text)
+    monkeypatch.setattr(csv_ingest, "SMALL_FILE_BYTES", 500)
+
+    def rows(df):
+        return sorted(map(repr, df.drop("ingested_at").collect()))
+
+    listed = read_raw(spark, f"file:{scratch}/*")
+    whole = read_raw(spark, f"{scratch}/*")  # without a scheme: Spark's file source
+    assert rows(listed) == rows(whole) and len(rows(whole)) > 200
+    # Only files that are too large to be read whole are listed by name.
+    assert {os.path.basename(f) for f in listed.inputFiles()} >= {"long.csv"}
+    assert "a%20b.csv" not in {os.path.basename(f) for f in listed.inputFiles()}
+    assert rows(scan_raw_csv(spark, f"file:{scratch}/d1")) == rows(scan_raw_csv(spark, f"{scratch}/d1"))
+
+
 def test_provenance_and_single_stamp(spark, scratch):
     for d in ("2026-01-01", "2026-01-02"):
         _write(os.path.join(scratch, d), "grp-1.csv", HEADER + "2026-01-01T00:00:00Z,T01,5,10,1\n")
