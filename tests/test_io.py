@@ -84,6 +84,10 @@ def test_folders_of_small_files_give_the_same_rows_without_a_list_of_files(spark
     assert {os.path.basename(f) for f in listed.inputFiles()} >= {"long.csv"}
     assert "a%20b.csv" not in {os.path.basename(f) for f in listed.inputFiles()}
     assert rows(scan_raw_csv(spark, f"file:{scratch}/d1")) == rows(scan_raw_csv(spark, f"{scratch}/d1"))
+    assert rows(header_report(spark, f"file:{scratch}/*")) == rows(header_report(spark, f"{scratch}/*"))
+    for name in ("a b.csv", "empty.csv", "late.csv", "marked.csv"):
+        _write(os.path.join(scratch, "kept"), name, texts[name])
+    assert rows(header_report(spark, f"file:{scratch}/kept")) == rows(header_report(spark, f"{scratch}/kept"))
 
 
 def test_provenance_and_single_stamp(spark, scratch):
