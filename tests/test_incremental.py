@@ -11,6 +11,7 @@ from windward.plans.incremental import (
     standardised_valid_power,
     upsert_readings,
 )
+from windward.sinks.partitions import overwrite_partitions
 from windward.streaming.fleet import FleetTables
 from windward.streaming.file_ingest import FileIngest
 
@@ -194,3 +195,11 @@ def test_date_without_fillable_turbines_loses_its_stored_scores(spark, scratch):
     # the copy with the lower power wins, and it has no wind values
     tables.apply(raw(spark, [("2026-01-01T00:00:00Z", "T01", None, None, 1.0)]), 1)
     assert tables.current_anomalies(spark).count() == 0
+
+
+def test_rows_of_one_partition_are_written_without_a_shuffle(spark, scratch):
+    rows = spark.range(0, 30, 1, 3).selectExpr("id", "1 as day")
+    overwrite_partitions(rows, f"{scratch}/table", "day", gather=False)
+    overwrite_partitions(rows, f"{scratch}/table", "day", gather=False)
+    stored = spark.read.parquet(f"{scratch}/table")
+    assert len(stored.inputFiles()) == 3 and stored.count() == 30
