@@ -3,8 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from rows import std, ts
-from windward.operators import rollup
+from rows import raw, std, ts
+from windward.operators import quality, rollup
 from windward.plans.workspace import session_zone
 
 
@@ -81,3 +81,17 @@ def test_spread_of_equal_but_not_finite_readings(spark):
     rows += [("T3", ts(h), 1.0, 1.0, 0.1) for h in (1, 2, 3)]
     found = rollup.sliding_summary(std(spark, rows), 24, 1).where("reading_count > 1").collect()
     assert {(r.turbine_id, str(r.power_stddev_mw)) for r in found} == {("T1", "nan"), ("T2", "nan"), ("T3", "0.0")}
+
+
+def test_raw_readings_are_shuffled_once_for_their_summary(spark):
+    readings = raw(
+        spark,
+        [(f"2026-01-0{1 + h % 3}T0{h}:00:00Z", f" T{t}", 5.0 if t else None, 90.0, p) for t in range(4) for h in range(6) for p in (2.0 + h, 1.0 + h, None)],
+    )
+    for hours in (5, 24, 1000):
+        summary = rollup.summarise_raw(readings, hours)
+        expected = rollup.summarise_fillable(quality.apply_value_rules(quality.standardise(readings)), hours)
+        assert expected.schema == summary.schema
+        assert sorted(summary.collect()) == sorted(expected.collect()) != []
+    plan = rollup.summarise_raw(readings, 24)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # readings, then turbines' days
