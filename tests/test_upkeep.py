@@ -48,6 +48,15 @@ def test_directions_meet_across_north(spark):
     assert instruments.vane_offsets(alone, registry(spark, "A")).collect() == []
 
 
+def test_directions_are_shuffled_by_turbine_and_by_site_only(spark):
+    fields = "turbine_id string, event_ts timestamp, wind_direction double"
+    offsets = instruments.vane_offsets(spark.createDataFrame([], fields), registry(spark, "A"))
+    plan = offsets._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len([s for s in shuffles if "hour#" in s]) == 2
+    assert not [s for s in shuffles if "event_ts#" in s]
+
+
 def test_ids_that_fit_several_turbines_stay_out(spark):
     sent = [("\tt1 ", 2.0), ("T1 ", None), ("t2", 1.0), ("x", 1.0), (None, 1.0), ("t3", float("nan"))]
     readings = spark.createDataFrame(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from windward.functions.time import bucket_start
 from windward.functions.values import finite_non_negative, null_outside
-from windward.operators.quality import DIRECTION_RANGE, KEY
+from windward.operators.quality import DIRECTION_RANGE, KEY, broadcast_if_bounded
 from windward.operators.registry import current_registry
 
 #: A sum of unit vectors shorter than this has no direction.
@@ -40,20 +40,19 @@ def vane_offsets(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """
     hour = bucket_start("event_ts", 1).alias("hour")
     shown = readings.select(
-        KEY, "event_ts", null_outside("wind_direction", *DIRECTION_RANGE, high_inclusive=False).alias("shown")
+        KEY, hour, "event_ts", null_outside("wind_direction", *DIRECTION_RANGE, high_inclusive=False).alias("shown")
     )
-    hourly = shown.where("shown is not null").distinct().groupBy(KEY, hour).agg(*vector_sums("shown"))
+    # A turbine's hour meets in one task: copies are dropped and the rest added up there.
+    gathered = shown.where("shown is not null").repartition(KEY, "hour")
+    hourly = gathered.distinct().groupBy(KEY, "hour").agg(*vector_sums("shown"))
+    sites = broadcast_if_bounded(current_registry(registry).select(KEY, "site_code").where("site_code is not null"))
     own = (
-        hourly.select(KEY, "hour", direction("east", "north").alias("own"))
-        .where("own is not null")
-        .join(current_registry(registry).select(KEY, "site_code"), KEY)
+        hourly.select(KEY, "hour", direction("east", "north").alias("own")).where("own is not null").join(sites, KEY)
     )
-    site = own.groupBy("site_code", "hour").agg(*vector_sums("own"))
-    rest = own.join(site, ["site_code", "hour"]).select(
-        KEY,
-        "own",
-        (F.col("east") - F.sin(F.radians("own"))).alias("east"),
-        (F.col("north") - F.cos(F.radians("own"))).alias("north"),
+    site = Window.partitionBy("site_code", "hour")
+    east, north = F.sin(F.radians("own")), F.cos(F.radians("own"))
+    rest = own.select(
+        KEY, "own", (F.sum(east).over(site) - east).alias("east"), (F.sum(north).over(site) - north).alias("north")
     )
     differences = rest.select(KEY, (F.col("own") - direction("east", "north")).alias("off")).where("off is not null")
     totals = differences.groupBy(KEY).agg(F.count("*").alias("hours"), *vector_sums("off"))
