@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rows import raw
 from windward.plans.job import JobParams, StopAfter, run_job
+from windward.plans.workspace import folders_listed_together
 from windward.sinks.csv_shards import global_rank, write_csv_shards
 from windward.sinks.tables import check_format, delta_available, read_table, write_table
 from windward.sources import csv_ingest
@@ -186,3 +187,22 @@ def test_csv_shards_keep_padding_and_headers(spark, scratch):
         assert body.startswith(HEADER)
         text += body
     assert ", T03 ," in text
+
+
+def test_folders_are_listed_by_few_tasks(spark, scratch):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key, None)
+    spark.range(40).selectExpr("id", "id as shard").write.partitionBy("shard").csv(f"{scratch}/shards")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    try:
+        with folders_listed_together(spark):
+            table = spark.read.schema("id long, shard long").csv(f"{scratch}/shards")
+        tracker = context.statusTracker()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("listing")]
+        tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks and max(tasks) <= 4 * context.defaultParallelism < 40
+    assert table.where("id = shard").count() == 40
+    assert spark.conf.get(key, None) == before
