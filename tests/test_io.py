@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rows import raw
+from windward.operators import quality
 from windward.plans.job import JobParams, StopAfter, run_job
 from windward.plans.workspace import folders_listed_together
 from windward.sinks.csv_shards import global_rank, write_csv_shards
@@ -189,6 +190,21 @@ def test_csv_shards_keep_padding_and_headers(spark, scratch):
     assert ", T03 ," in text
 
 
+def test_lines_and_times_are_parsed_once(spark, scratch, capsys):
+    with open(f"{scratch}/day.csv", "w") as file:
+        file.write("timestamp,turbine_id,wind_speed,wind_direction,power_output\n2026-01-05, A,7,x,3\nno time,B,1,1,1\n")
+    keyed = quality.keep_valid_keys(quality.parse_keys(read_raw(spark, f"file:{scratch}")))
+    row = keyed.first()
+    assert (row.turbine_id, row.wind_speed, row.wind_direction, row.power_output_mw) == ("A", 7.0, None, 3.0)
+    assert keyed.count() == 1
+    capsys.readouterr()
+    keyed.explain()
+    plan = capsys.readouterr().out
+    # Columns and filters must not repeat the expressions that make them.
+    assert plan.count("from_csv(") == 1
+    assert plan.count("RLIKE(timestamp") == 1
+
+
 def test_folders_are_listed_by_few_tasks(spark, scratch):
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = spark.conf.get(key, None)
