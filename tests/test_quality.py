@@ -151,3 +151,24 @@ def test_odd_rows_keep_their_keys_unique(spark, data_root):
     cleaned = quality.clean_readings(raw_df)
     assert cleaned.count() == cleaned.select("turbine_id", "event_ts").distinct().count()
     assert cleaned.where(F.col("wind_speed").isNull() | F.col("wind_direction").isNull()).count() == 0
+
+
+def test_days_stay_together_when_copies_are_dropped(spark):
+    days = 30
+    readings = spark.range(days * 200).selectExpr(
+        "concat('T', id % 50) as turbine_id",
+        f"timestamp_seconds(1767225600 + id % {days} * 86400 + id div 1500 * 3600) as event_ts",
+        "1.0d as wind_speed",
+        "2.0d as wind_direction",
+        "cast(id as double) as power_output_mw",
+        "'f' as source_file",
+    )
+    expected = {tuple(r) for r in quality.dedup_readings(readings).collect()}
+    kept = quality.dedup_by_day(readings)
+    assert {tuple(r) for r in kept.collect()} == expected and kept.count() == len(expected) < days * 200
+    placed = kept.selectExpr("spark_partition_id() as task", "date(event_ts) as day").collect()
+    by_task = {}
+    for r in placed:
+        by_task.setdefault(r.task, []).append(r.day)
+    assert all(found == sorted(found) for found in by_task.values())
+    assert max(len({r.task for r in placed if r.day == day}) for day in {r.day for r in placed}) <= quality.DAY_GROUPS
