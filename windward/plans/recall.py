@@ -29,7 +29,7 @@ CLEANED, SUMMARY, ANOMALIES = "cleaned_measurements", "turbine_summary", "turbin
 
 def clean(spark: SparkSession, readings: DataFrame) -> DataFrame:
     """Cleaned readings with exact medians, which do not depend on how rows are dealt."""
-    cleaned = staged_clean(spark, readings, exact_median=True)
+    cleaned = staged_clean(spark, readings.drop("line_number"), exact_median=True)
     return cleaned.withColumn(DAY, F.to_date(quality.TIME)).select(*CLEANED_COLUMNS)
 
 
@@ -44,7 +44,8 @@ def store_days(spark: SparkSession, cleaned: DataFrame, root: str, emptied: list
         (cleaned, CLEANED, DAY),
     ):
         clear_partitions(spark, f"{root}/{name}", day, rows.schema, emptied or [])
-        overwrite_partitions(rows, f"{root}/{name}", day)
+        # Tasks that read cleaned readings meet few days each.
+        overwrite_partitions(rows, f"{root}/{name}", day, gather=name != CLEANED)
 
 
 def day_figures(cleaned: DataFrame, side: str) -> DataFrame:
@@ -70,7 +71,7 @@ def withdraw_files(spark: SparkSession, readings: DataFrame, files: DataFrame, r
     withdrawn = readings.join(files, "source_file", "left_semi")
     turbines = stage(quality.keep_valid_keys(quality.parse_keys(withdrawn)).select(KEY).distinct(), work, "turbines")
     rest = readings.join(files, "source_file", "left_anti").withColumn(KEY, trim_spaces(KEY))
-    own = stage(clean(spark, rest.join(turbines, KEY, "left_semi")), work, "own")
+    own = clean(spark, rest.join(turbines, KEY, "left_semi"))
     stored = spark.read.schema(own.schema).parquet(f"{root}/{CLEANED}").select(*CLEANED_COLUMNS)
 
     before = day_figures(stored.join(turbines, KEY, "left_semi"), "before")
